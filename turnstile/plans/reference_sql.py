@@ -1,0 +1,266 @@
+"""Reference SQL (DuckDB dialect) stating what the core and serving jobs return.
+
+Each constant is one statement over the source tables registered as views under
+their own names (`ledger_topic`, `master_topics`, ...). The tests run these in
+DuckDB and compare the answers with the Spark jobs; the Spark jobs never use them.
+"""
+
+from __future__ import annotations
+
+# Label cleaning rule: NULL, blank after trimming spaces, or a "not set" token -> UNKNOWN.
+_CLEAN = (
+    "CASE WHEN {x} IS NULL OR trim({x}, ' ') = '' "
+    "OR lower(trim({x}, ' ')) IN ('na', 'n/a', 'nav', 'non affecter', 'non affecté') "
+    "THEN 'UNKNOWN' ELSE {x} END"
+)
+
+
+def clean(x: str) -> str:
+    return _CLEAN.format(x=x)
+
+
+LEDGER_MESSAGES_CTE = """
+lm_raw AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+         CASE WHEN value IS NOT NULL AND json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS doc
+  FROM ledger_topic
+),
+lm_img AS (
+  SELECT *,
+    CASE WHEN json_type(doc, '$.payload.after') = 'OBJECT' THEN json_extract(doc, '$.payload.after')
+         WHEN json_type(doc, '$.payload.before') = 'OBJECT' THEN json_extract(doc, '$.payload.before') END AS img
+  FROM lm_raw
+),
+ledger_messages AS (
+  SELECT topic, "partition", "offset", "timestamp" AS message_time,
+    TRY_CAST(json_extract_string(img, '$."Posting Date"') AS BIGINT) AS posting_date,
+    TRY_CAST(json_extract_string(img, '$."Document Type"') AS INTEGER) AS document_type,
+    json_extract_string(img, '$."Item No_"') AS item_no,
+    json_extract_string(img, '$."Source No_"') AS source_no,
+    TRY_CAST(json_extract_string(img, '$."Sales Amount (Actual)"') AS DOUBLE) AS sales_amount,
+    TRY_CAST(json_extract_string(img, '$."Cost Amount (Actual)"') AS DOUBLE) AS cost_amount,
+    TRY_CAST(json_extract_string(img, '$."Purchase Amount (Actual)"') AS DOUBLE) AS purchase_amount,
+    TRY_CAST(json_extract_string(img, '$."Item Ledger Entry Quantity"') AS DOUBLE) AS quantity,
+    json_extract_string(img, '$."Salespers__Purch_ Code"') AS salesperson_code,
+    json_extract_string(img, '$."Location Code"') AS location_code,
+    json_extract_string(img, '$."Document No_"') AS document_no
+  FROM lm_img
+)"""
+
+TRANSACTIONS_CTE = LEDGER_MESSAGES_CTE + """,
+transactions AS (
+  SELECT topic, "partition", "offset",
+    make_timestamptz(posting_date * 1000) AS transaction_date,
+    item_no, location_code, document_no,
+    CASE document_type WHEN 2 THEN 'SALE' WHEN 4 THEN 'SALE_RETURN' WHEN 6 THEN 'PURCHASE'
+         WHEN 8 THEN 'PURCHASE_RETURN' ELSE 'OTHER' END AS transaction_type,
+    CASE WHEN document_type = 2 THEN sales_amount WHEN document_type = 4 THEN -abs(sales_amount)
+         ELSE 0.0 END AS sales_turnover,
+    CASE WHEN document_type = 6 THEN coalesce(purchase_amount, cost_amount)
+         WHEN document_type = 8 THEN -abs(coalesce(purchase_amount, cost_amount)) ELSE 0.0 END AS purchase_turnover,
+    quantity,
+    CASE WHEN document_type IN (2, 4) THEN source_no ELSE 'OTHER' END AS customer_no,
+    CASE WHEN document_type IN (6, 8) THEN source_no ELSE 'OTHER' END AS vendor_no,
+    CASE WHEN document_type IN (2, 4) THEN salesperson_code ELSE 'OTHER' END AS salesperson_code
+  FROM ledger_messages
+)"""
+
+_P = "erpcdc.ERPDB.dbo.KESTREL_TRADING_"
+
+DIMENSIONS_CTE = f"""
+mm_raw AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN value IS NOT NULL AND json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS doc
+  FROM master_topics
+),
+mm AS (
+  SELECT *, json_extract_string(doc, '$.payload.op') AS op,
+    CASE WHEN json_type(doc, '$.payload.after') = 'OBJECT' THEN json_extract(doc, '$.payload.after')
+         WHEN json_type(doc, '$.payload.before') = 'OBJECT' THEN json_extract(doc, '$.payload.before') END AS img
+  FROM mm_raw
+),
+tagged AS (
+  SELECT * FROM (
+    SELECT CASE topic WHEN '{_P}Item' THEN 'item' WHEN '{_P}Customer' THEN 'customer'
+             WHEN '{_P}Vendor' THEN 'vendor' WHEN '{_P}Salesperson_Purchaser' THEN 'salesperson'
+             WHEN '{_P}Location' THEN 'location' WHEN '{_P}Item_Category' THEN 'category'
+             WHEN '{_P}Product_Group' THEN 'group' END AS dimension,
+           "partition", "offset", "timestamp", op, img
+    FROM mm) t
+  WHERE dimension IS NOT NULL
+),
+keyed AS (
+  SELECT dimension,
+    CASE WHEN dimension IN ('item', 'customer', 'vendor') THEN json_extract_string(img, '$.No_')
+         ELSE json_extract_string(img, '$.Code') END AS key,
+    CASE dimension WHEN 'item' THEN json_extract_string(img, '$.Description')
+         WHEN 'customer' THEN json_extract_string(img, '$.Name')
+         WHEN 'category' THEN json_extract_string(img, '$.Description')
+         WHEN 'group' THEN json_extract_string(img, '$.Description')
+         ELSE json_extract_string(img, '$.Name') END AS raw_1,
+    CASE dimension WHEN 'item' THEN json_extract_string(img, '$."Item Category Code"')
+         WHEN 'customer' THEN json_extract_string(img, '$.City') END AS raw_2,
+    CASE dimension WHEN 'item' THEN json_extract_string(img, '$."Product Group Code"')
+         WHEN 'customer' THEN json_extract_string(img, '$."Country_Region Code"') END AS raw_3,
+    "partition", "offset", "timestamp", op
+  FROM tagged
+),
+per_partition AS (
+  SELECT * FROM keyed WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY dimension, key, "partition" ORDER BY "offset" DESC) = 1
+),
+latest AS (
+  SELECT * FROM per_partition
+  QUALIFY row_number() OVER (PARTITION BY dimension, key ORDER BY "timestamp" DESC, "partition" DESC) = 1
+),
+dim_state AS (
+  SELECT dimension, key, {clean('raw_1')} AS label_1,
+    CASE WHEN dimension IN ('item', 'customer') THEN {clean('raw_2')} END AS label_2,
+    CASE WHEN dimension IN ('item', 'customer') THEN {clean('raw_3')} END AS label_3,
+    "partition" AS last_partition, "offset" AS last_offset, op = 'd' AS deleted
+  FROM latest
+)"""
+
+LEDGER_TRANSACTIONS_SQL = "WITH " + TRANSACTIONS_CTE + "\nSELECT * FROM transactions"
+
+ITEM_DIMENSION_SQL = "WITH " + DIMENSIONS_CTE + """
+SELECT key AS dim_item_no, label_1 AS item_name, label_2 AS item_category_code_from_item,
+       label_3 AS item_group_code_from_item FROM dim_state WHERE dimension = 'item'"""
+
+CUSTOMER_DIMENSION_SQL = "WITH " + DIMENSIONS_CTE + """
+SELECT key AS dim_cust_no, label_1 AS customer_name, label_2 AS customer_city, label_3 AS customer_country
+FROM dim_state WHERE dimension = 'customer'"""
+
+VENDOR_DIMENSION_SQL = "WITH " + DIMENSIONS_CTE + """
+SELECT key AS dim_vend_no, label_1 AS vendor_name FROM dim_state WHERE dimension = 'vendor'"""
+
+CODE_DIMENSIONS_SQL = "WITH " + DIMENSIONS_CTE + """
+SELECT dimension, key AS code, label_1 AS name FROM dim_state
+WHERE dimension IN ('salesperson', 'location', 'category', 'group')"""
+
+_LABELS = [
+    "item_name", "item_category_name", "item_group_name", "customer_name", "customer_city",
+    "customer_country", "vendor_name", "salesperson_name", "location_name",
+]
+
+EVENTS_CTE = TRANSACTIONS_CTE + "," + DIMENSIONS_CTE + f""",
+enriched AS (
+  SELECT t.transaction_date AS __time, t.item_no,
+    {clean('i.label_1')} AS item_name,
+    i.label_2 AS item_category_code_from_item,
+    {clean('c.label_1')} AS item_category_name,
+    i.label_3 AS item_group_code_from_item,
+    {clean('g.label_1')} AS item_group_name,
+    t.customer_no, {clean('cu.label_1')} AS customer_name, {clean('cu.label_2')} AS customer_city,
+    {clean('cu.label_3')} AS customer_country,
+    t.vendor_no, {clean('v.label_1')} AS vendor_name,
+    t.salesperson_code, {clean('s.label_1')} AS salesperson_name,
+    t.location_code, {clean('l.label_1')} AS location_name,
+    t.document_no, t.transaction_type, t.sales_turnover, t.purchase_turnover, t.quantity
+  FROM transactions t
+  LEFT JOIN (SELECT * FROM dim_state WHERE dimension = 'item') i ON t.item_no = i.key
+  LEFT JOIN (SELECT * FROM dim_state WHERE dimension = 'customer') cu ON t.customer_no = cu.key
+  LEFT JOIN (SELECT * FROM dim_state WHERE dimension = 'vendor') v ON t.vendor_no = v.key
+  LEFT JOIN (SELECT * FROM dim_state WHERE dimension = 'salesperson') s ON t.salesperson_code = s.key
+  LEFT JOIN (SELECT * FROM dim_state WHERE dimension = 'location') l ON t.location_code = l.key
+  LEFT JOIN (SELECT * FROM dim_state WHERE dimension = 'category') c ON i.label_2 = c.key
+  LEFT JOIN (SELECT * FROM dim_state WHERE dimension = 'group') g ON i.label_3 = g.key
+)"""
+
+_DIMS = (
+    "item_no, item_name, item_category_code_from_item, item_category_name, item_group_code_from_item, "
+    "item_group_name, customer_no, customer_name, customer_city, customer_country, vendor_no, vendor_name, "
+    "salesperson_code, salesperson_name, location_code, location_name, document_no, transaction_type"
+)
+
+CUBE_CTE = EVENTS_CTE + f""",
+cube AS (
+  SELECT __time, {_DIMS},
+    sum(sales_turnover) AS total_sales_turnover, sum(purchase_turnover) AS total_purchase_turnover,
+    sum(quantity) AS total_quantity, count(*) AS transaction_count,
+    CAST(timezone('UTC', __time) AS DATE) AS day
+  FROM enriched WHERE __time IS NOT NULL
+  GROUP BY ALL
+)"""
+
+TURNOVER_BATCH_ENRICH_SQL = "WITH " + EVENTS_CTE + "\nSELECT * FROM enriched"
+
+TURNOVER_CUBE_SQL = "WITH " + CUBE_CTE + "\nSELECT * FROM cube"
+
+_MONTH = "CAST(date_trunc('month', timezone('UTC', __time)) AS DATE)"
+
+MONTHLY_CATEGORY_TURNOVER_SQL = "WITH " + CUBE_CTE + f"""
+SELECT {_MONTH} AS month, item_category_name, sum(total_sales_turnover) AS sales,
+       sum(total_purchase_turnover) AS purchases, CAST(sum(transaction_count) AS BIGINT) AS events
+FROM cube GROUP BY 1, 2"""
+
+DAILY_TURNOVER_SERIES_SQL = "WITH " + CUBE_CTE + """
+SELECT day, transaction_type, sum(total_sales_turnover) AS sales, sum(total_purchase_turnover) AS purchases,
+       sum(total_quantity) AS quantity, CAST(sum(transaction_count) AS BIGINT) AS events
+FROM cube GROUP BY 1, 2"""
+
+TIME_RANGE_TOTALS_SQL = "WITH " + CUBE_CTE + """
+SELECT transaction_type, sum(total_sales_turnover) AS sales, sum(total_purchase_turnover) AS purchases,
+       sum(total_quantity) AS quantity, CAST(sum(transaction_count) AS BIGINT) AS events
+FROM cube WHERE __time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND __time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+GROUP BY 1"""
+
+NET_TURNOVER_BY_CATEGORY_SQL = "WITH " + CUBE_CTE + """
+SELECT item_category_name, gross_sales, returns, net_sales, net_purchases,
+       CASE WHEN gross_sales <> 0 THEN returns / gross_sales END AS return_rate, events
+FROM (
+  SELECT item_category_name,
+    sum(CASE WHEN transaction_type = 'SALE' THEN total_sales_turnover END) AS gross_sales,
+    -sum(CASE WHEN transaction_type = 'SALE_RETURN' THEN total_sales_turnover END) AS returns,
+    sum(total_sales_turnover) AS net_sales, sum(total_purchase_turnover) AS net_purchases,
+    CAST(sum(transaction_count) AS BIGINT) AS events
+  FROM cube GROUP BY 1) s"""
+
+TOP_CUSTOMERS_BY_SALES_SQL = "WITH " + CUBE_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY net_sales DESC, customer_no) AS INTEGER) AS rank_no,
+       customer_no, customer_name, net_sales
+FROM (
+  SELECT customer_no, max(customer_name) AS customer_name, sum(total_sales_turnover) AS net_sales
+  FROM cube WHERE transaction_type IN ('SALE', 'SALE_RETURN') AND customer_no IS NOT NULL
+  GROUP BY 1 HAVING sum(total_sales_turnover) IS NOT NULL) s
+QUALIFY rank_no <= 20"""
+
+SALESPERSON_CUSTOMER_FLOWS_SQL = "WITH " + CUBE_CTE + """
+SELECT salesperson_name AS source, customer_country AS target, sum(total_sales_turnover) AS weight,
+       CAST(sum(transaction_count) AS BIGINT) AS events
+FROM cube WHERE transaction_type IN ('SALE', 'SALE_RETURN') GROUP BY 1, 2"""
+
+DOCUMENT_TOTALS_SQL = "WITH " + CUBE_CTE + """
+SELECT document_no, min(__time) AS first_time, max(__time) AS last_time,
+       count(DISTINCT transaction_type) AS types, sum(total_sales_turnover) AS sales,
+       sum(total_purchase_turnover) AS purchases, sum(total_quantity) AS quantity,
+       CAST(sum(transaction_count) AS BIGINT) AS lines
+FROM cube GROUP BY 1"""
+
+DISTINCT_CUSTOMERS_EXACT_SQL = "WITH " + CUBE_CTE + f"""
+SELECT {_MONTH} AS month, count(DISTINCT customer_no) AS customers, count(DISTINCT document_no) AS documents
+FROM cube WHERE transaction_type IN ('SALE', 'SALE_RETURN') AND customer_no IS NOT NULL GROUP BY 1"""
+
+LOCATION_QUANTITY_MOVEMENT_SQL = "WITH " + CUBE_CTE + f"""
+SELECT {_MONTH} AS month, location_code, item_no, sum(total_quantity) AS quantity,
+       CAST(sum(transaction_count) AS BIGINT) AS events
+FROM cube GROUP BY 1, 2, 3"""
+
+ORACLES = {
+    "ledger_transactions": LEDGER_TRANSACTIONS_SQL,
+    "item_dimension": ITEM_DIMENSION_SQL,
+    "customer_dimension": CUSTOMER_DIMENSION_SQL,
+    "vendor_dimension": VENDOR_DIMENSION_SQL,
+    "code_dimensions": CODE_DIMENSIONS_SQL,
+    "turnover_batch_enrich": TURNOVER_BATCH_ENRICH_SQL,
+    "turnover_cube": TURNOVER_CUBE_SQL,
+    "monthly_category_turnover": MONTHLY_CATEGORY_TURNOVER_SQL,
+    "daily_turnover_series": DAILY_TURNOVER_SERIES_SQL,
+    "time_range_totals": TIME_RANGE_TOTALS_SQL,
+    "net_turnover_by_category": NET_TURNOVER_BY_CATEGORY_SQL,
+    "top_customers_by_sales": TOP_CUSTOMERS_BY_SALES_SQL,
+    "salesperson_customer_flows": SALESPERSON_CUSTOMER_FLOWS_SQL,
+    "document_totals": DOCUMENT_TOTALS_SQL,
+    "distinct_customers_exact": DISTINCT_CUSTOMERS_EXACT_SQL,
+    "location_quantity_movement": LOCATION_QUANTITY_MOVEMENT_SQL,
+}
