@@ -98,3 +98,142 @@ def time_range(cube: DataFrame, start: str, end: str) -> DataFrame:
     return cube.where(day_range_filter(start, end)).where(
         (F.col("__time") >= utc_instant(start)) & (F.col("__time") < utc_instant(end))
     )
+
+
+# --- maintenance of stored cubes ------------------------------------------------------------
+
+BATCH_COLUMN = "batch_id"
+COMPACTED_BATCH = -1
+
+
+def stored_cube_schema():
+    """Stored partial roll-ups: the cube columns plus the id of the batch that wrote them."""
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    return StructType(list(CUBE_SCHEMA.fields) + [StructField(BATCH_COLUMN, LongType(), True)])
+
+
+def write_partials(partials: DataFrame, path: str, batch_id: int) -> None:
+    """Append one batch's partial roll-up into the day partitions of a stored cube.
+
+    Rows carry their batch id, so a batch that is written again after a failure
+    (same id, same input) is recognised and counted once when the cube is read.
+    """
+    (
+        partials.select(*CUBE_COLUMNS)
+        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .hint("rebalance", "day")
+        .write.mode("append")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """A stored cube of partial roll-ups, merged on read: one row per key, sums of sums and counts.
+
+    Copies of one batch's rows (a replayed batch) are dropped before summing.
+    """
+    stored = spark.read.schema(stored_cube_schema()).parquet(path)
+    unique = stored.dropDuplicates([BATCH_COLUMN] + CUBE_KEY)
+    return merge_rollups(unique)
+
+
+def _day_table(spark: SparkSession, path: str, schema) -> str:
+    import uuid
+
+    name = f"turnstile_days_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (day) LOCATION '{path}'")
+    return name
+
+
+def replace_days(spark: SparkSession, path: str, staged: DataFrame, cleared_days: list, schema=None) -> None:
+    """Replace whole days of a stored cube with staged rows.
+
+    Days present in `staged` are replaced with a dynamic partition overwrite,
+    one day at a time atomically by Spark's commit protocol; days listed in
+    `cleared_days` that have no staged rows are emptied with a static
+    partition overwrite of no rows. Other days are untouched. `staged` must not
+    be read from `path` itself: stage it elsewhere first.
+    """
+    schema = schema or CUBE_SCHEMA
+    cols = [f.name for f in schema.fields]
+    (
+        staged.select(*cols)
+        .hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+    if not cleared_days:
+        return
+    table = _day_table(spark, path, schema)
+    try:
+        empty = spark.createDataFrame([], schema).drop("day")
+        view = f"{table}_empty"
+        empty.createOrReplaceTempView(view)
+        data_cols = ", ".join(f"`{c}`" for c in cols if c != "day")
+        for d in cleared_days:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{d.isoformat()}') SELECT {data_cols} FROM {view}")
+        spark.catalog.dropTempView(view)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def days_to_compact(spark: SparkSession, path: str) -> list:
+    """Days stored in more than one file (several batches, replays or tasks); one row per such day."""
+    stored = spark.read.schema(stored_cube_schema()).parquet(path)
+    per_day = stored.groupBy("day").agg(F.countDistinct(F.input_file_name()).alias("files"))
+    # One row per calendar day at most, so the list stays small.
+    return sorted(r["day"] for r in per_day.where(F.col("files") > 1).select("day").collect())
+
+
+def compact(spark: SparkSession, path: str, staging: str) -> list:
+    """Merge each fragmented day into one row per key and few files; returns the days rewritten.
+
+    Only days stored in several files are read (partition pruning) and merged.
+    The merged rows are staged first, then swapped in per day by a dynamic
+    partition overwrite; running it again finds nothing to do.
+    """
+    days = days_to_compact(spark, path)
+    if not days:
+        return []
+    stored = spark.read.schema(stored_cube_schema()).parquet(path).where(F.col("day").isin(*days))
+    unique = stored.dropDuplicates([BATCH_COLUMN] + CUBE_KEY)
+    merged = merge_rollups(unique).withColumn(BATCH_COLUMN, F.lit(COMPACTED_BATCH).cast("long"))
+    merged.write.mode("overwrite").partitionBy("day").parquet(staging)
+    staged = spark.read.schema(stored_cube_schema()).parquet(staging)
+    replace_days(spark, path, staged, [], stored_cube_schema())
+    return days
+
+
+def reindex(spark: SparkSession, path: str, fresh: DataFrame, start: str, end: str, staging: str) -> None:
+    """Rewrite [start, end) of a stored cube from `fresh` rows, leaving other days untouched.
+
+    The interval must cover whole UTC days. Rewritten days are staged, then
+    swapped in per day; days of the interval that had rows but receive none are
+    cleared.
+    """
+    interval = fresh.where(day_range_filter(start, end)).where(
+        (F.col("__time") >= _instant(start)) & (F.col("__time") < _instant(end))
+    )
+    interval.select(*CUBE_COLUMNS).write.mode("overwrite").partitionBy("day").parquet(staging)
+    staged = spark.read.schema(CUBE_SCHEMA).parquet(staging)
+    current = spark.read.schema(CUBE_SCHEMA).parquet(path)
+    in_range = F.col("day") >= utc_date(_instant(start))
+    in_range = in_range & (F.col("day") < utc_date(_instant(end)))
+    # Days are bounded by the interval's length, so this list stays small.
+    emptied = (
+        current.where(in_range).select("day").distinct()
+        .join(staged.select("day").distinct(), "day", "left_anti")
+        .collect()
+    )
+    replace_days(spark, path, staged, sorted(r["day"] for r in emptied))
+
+
+def _instant(text: str):
+    from turnstile.functions.rules import utc_instant
+
+    return utc_instant(text)

@@ -218,3 +218,64 @@ class DimensionTables:
     def table(self, name: str) -> DataFrame:
         t = conformed_table(self.state, SPEC_BY_NAME[name])
         return F.broadcast(t) if self.broadcastable(name) else t
+
+
+# --- incremental state ----------------------------------------------------------------------
+
+STATE_COLUMNS = ["dimension", "key", "partition"] + _MESSAGE_FIELDS
+
+
+class DimensionStateStore:
+    """Compacted dimension state kept between runs, merged with new master messages only.
+
+    The state holds, per (dimension, key, topic partition), the latest message
+    seen: the first step of the latest-message rule, so merging new messages
+    into it gives exactly what a full reread would. Delete markers stay in the
+    state, so an older message replayed later cannot revive a deleted key.
+    Each merge writes a new version folder (`version=N`); readers take the
+    highest complete version, and earlier versions are never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def current(self) -> DataFrame | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.path}/version={versions[-1]}")
+
+    def merge(self, new_masters: DataFrame) -> int:
+        """Merge new master messages into the state; returns the new version number."""
+        fresh = latest_per_partition(tag_master_messages(new_masters))
+        previous = self.current()
+        combined = fresh if previous is None else previous.select(*STATE_COLUMNS).unionByName(fresh.select(*STATE_COLUMNS))
+        merged = latest_per_partition(combined).select(*STATE_COLUMNS)
+        versions = self._versions()
+        version = (versions[-1] + 1) if versions else 1
+        merged.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        return version
+
+    def dimension_state(self, live_only: bool = False) -> DataFrame:
+        """Conformed latest row per (dimension, key) from the current version."""
+        state = self.current()
+        if state is None:
+            raise ValueError(f"no dimension state at {self.path}")
+        conformed = conform_state(latest_across_partitions(state))
+        if live_only:
+            conformed = conformed.where(~F.col("deleted")).drop("deleted")
+        return conformed

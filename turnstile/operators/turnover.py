@@ -16,7 +16,7 @@ from turnstile.functions.rules import (
     sales_turnover,
 )
 from turnstile.functions.schemas import EVENT_COLUMNS
-from turnstile.operators.dimensions import DimensionTables
+from turnstile.operators.dimensions import SPEC_BY_NAME
 
 TRANSACTION_COLUMNS = [
     "transaction_date",
@@ -74,20 +74,33 @@ def ledger_transactions(decoded: DataFrame, codes: DocumentCodes = DEFAULT_CODES
     return decoded.select(*[F.col(c) for c in keep], *transaction_columns(codes))
 
 
-def enrich(transactions: DataFrame, dims: DimensionTables, keep: tuple[str, ...] = ()) -> DataFrame:
+JOIN_ORDER = (
+    ("item", "item_no"),
+    ("customer", "customer_no"),
+    ("vendor", "vendor_no"),
+    ("salesperson", "salesperson_code"),
+    ("location", "location_code"),
+    ("category", "item_category_code_from_item"),
+    ("group", "item_group_code_from_item"),
+)
+
+
+def enrich(transactions: DataFrame, dims, keep: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
     """Left-join the snowflake in order and project the 22-column enriched event.
 
-    Item comes first because category and group join on the item's cleaned
-    codes. Each dimension is unique per key, so the fact row count is kept.
+    `dims.table(name)` gives each dimension in join shape. Item comes first
+    because category and group join on the item's cleaned codes. Each
+    dimension is unique per key (per key and day when `day` names the
+    transactions' day column and the tables carry `<key column>_day`), so the
+    fact row count is kept.
     """
     t = transactions
-    t = t.join(dims.table("item"), F.col("item_no") == F.col("dim_item_no"), "left")
-    t = t.join(dims.table("customer"), F.col("customer_no") == F.col("dim_cust_no"), "left")
-    t = t.join(dims.table("vendor"), F.col("vendor_no") == F.col("dim_vend_no"), "left")
-    t = t.join(dims.table("salesperson"), F.col("salesperson_code") == F.col("dim_sp_code"), "left")
-    t = t.join(dims.table("location"), F.col("location_code") == F.col("dim_loc_code"), "left")
-    t = t.join(dims.table("category"), F.col("item_category_code_from_item") == F.col("dim_cat_code"), "left")
-    t = t.join(dims.table("group"), F.col("item_group_code_from_item") == F.col("dim_grp_code"), "left")
+    for name, fact_key in JOIN_ORDER:
+        spec = SPEC_BY_NAME[name]
+        cond = F.col(fact_key) == F.col(spec.key_column)
+        if day is not None:
+            cond = cond & (F.col(day) == F.col(f"{spec.key_column}_day"))
+        t = t.join(dims.table(name), cond, "left")
     return t.select(*[F.col(c) for c in keep], *event_projection())
 
 

@@ -398,3 +398,18 @@ def cube_sql(spark: SparkSession, folder: str) -> DataFrame:
         {"start": dt.datetime(2026, 1, 1), "end": dt.datetime(2026, 10, 1), "country": "FR"},
         cube=_cube(spark, folder),
     )
+
+
+FORECAST_HORIZON = 6
+FORECAST_HISTORY = 36
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales forecast per item category for the six months after each category's last month.
+
+    A least-squares trend over the last 36 months of each category's monthly series.
+    """
+    from turnstile.operators.forecast import linear_trend_forecast
+
+    series = _category_months(_cube(spark, folder))
+    return linear_trend_forecast(series, ["item_category_name"], "month", "sales", FORECAST_HORIZON, FORECAST_HISTORY)
