@@ -185,7 +185,7 @@ def replace_days(spark: SparkSession, path: str, staged: DataFrame, cleared_days
 def days_to_compact(spark: SparkSession, path: str) -> list:
     """Days stored in more than one file (several batches, replays or tasks); one row per such day."""
     stored = spark.read.schema(stored_cube_schema()).parquet(path)
-    per_day = stored.groupBy("day").agg(F.countDistinct(F.input_file_name()).alias("files"))
+    per_day = stored.groupBy("day").agg(F.countDistinct(F.col("_metadata.file_path")).alias("files"))
     # One row per calendar day at most, so the list stays small.
     return sorted(r["day"] for r in per_day.where(F.col("files") > 1).select("day").collect())
 
