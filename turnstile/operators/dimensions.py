@@ -203,6 +203,9 @@ class DimensionTables:
 
     @classmethod
     def build(cls, spark: SparkSession, state: DataFrame) -> "DimensionTables":
+        from turnstile.session import checkpoint_root
+
+        checkpoint_root(spark)
         materialized = state.checkpoint(eager=True)
         return cls(
             materialized,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the core and serving jobs return.
+"""Expected results stated in SQL (DuckDB dialect) for the core, audit and serving jobs.
 
 Each constant is one statement over the source tables registered as views under
 their own names (`ledger_topic`, `master_topics`, ...). The tests run these in

@@ -14,14 +14,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from turnstile.functions.schemas import EVENT_SCHEMA
+from turnstile.session import checkpoint_root, scratch_dir, use_utc
 from turnstile.operators import cube as cube_ops
 from turnstile.operators.dimensions import DimensionTables, dimension_state
 from turnstile.operators.envelope import decode_ledger
@@ -32,25 +30,6 @@ _LOCK = threading.RLock()
 _REGISTRY: dict[tuple, "Warehouse"] = {}
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The application's checkpoint directory; set to a fresh local folder only when none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        else:
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-checkpoint-"))
-        current = sc.getCheckpointDir()
-    return current
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint directory for one run of a job."""
-    return f"{checkpoint_root(spark)}/turnstile/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
@@ -146,7 +125,7 @@ class Warehouse:
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     return Warehouse.of(spark, folder)
 
 
