@@ -202,11 +202,20 @@ class DimensionTables:
     max_bytes: int = DEFAULT_BROADCAST_BYTES
 
     @classmethod
-    def build(cls, spark: SparkSession, state: DataFrame) -> "DimensionTables":
-        from turnstile.session import checkpoint_root
-
-        checkpoint_root(spark)
-        materialized = state.checkpoint(eager=True)
+    def build(cls, spark: SparkSession, state: DataFrame, materialize: str = "checkpoint") -> "DimensionTables":
+        """Materialize the state once and measure it.
+
+        `checkpoint` writes it to the checkpoint folder and cuts its lineage;
+        `cache` keeps it in executor memory (recomputed from the master topics
+        if an executor is lost), for states rebuilt every micro-batch.
+        """
+        if materialize == "cache":
+            materialized = state.cache()
+        else:
+            from turnstile.session import checkpoint_root
+
+            checkpoint_root(spark)
+            materialized = state.checkpoint(eager=True)
         return cls(
             materialized,
             measure_dimensions(materialized),
