@@ -559,8 +559,26 @@ SELECT 'erpcdc.ERPDB.dbo.KESTREL_TRADING_Value_Entry' AS topic, entry_no, 'r' AS
   salesperson_code, location_code, document_no
 FROM ledger_extract WHERE extract_no = 1"""
 
+INVENTORY_POSITION_SQL = "WITH " + CUBE_CTE + """
+SELECT location_code, item_no, day, net_quantity,
+       sum(net_quantity) OVER (PARTITION BY location_code, item_no ORDER BY day) AS position, events
+FROM (SELECT location_code, item_no, day, sum(total_quantity) AS net_quantity,
+             CAST(sum(transaction_count) AS BIGINT) AS events FROM cube GROUP BY 1, 2, 3) d"""
+
+CREDIT_MEMO_SIGN_AUDIT_SQL = "WITH " + LEDGER_MESSAGES_CTE + """
+SELECT CAST(date_trunc('month', timezone('UTC', make_timestamptz(posting_date * 1000))) AS DATE) AS posting_month,
+       document_type,
+       count(*) FILTER (WHERE amount > 0) AS positive, count(*) FILTER (WHERE amount < 0) AS negative,
+       count(*) FILTER (WHERE amount = 0) AS zero, count(*) FILTER (WHERE amount IS NULL) AS missing
+FROM (SELECT posting_date, document_type,
+             CASE WHEN document_type = 4 THEN sales_amount ELSE coalesce(purchase_amount, cost_amount) END AS amount
+      FROM ledger_messages WHERE document_type IN (4, 8)) m
+GROUP BY 1, 2"""
+
 ORACLES.update(
     {
+        "inventory_position": INVENTORY_POSITION_SQL,
+        "credit_memo_sign_audit": CREDIT_MEMO_SIGN_AUDIT_SQL,
         "topic_offset_audit": TOPIC_OFFSET_AUDIT_SQL,
         "change_log_quarantine": CHANGE_LOG_QUARANTINE_SQL,
         "topic_export_dedup": TOPIC_EXPORT_DEDUP_SQL,

@@ -413,3 +413,47 @@ def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     series = _category_months(_cube(spark, folder))
     return linear_trend_forecast(series, ["item_category_name"], "month", "sales", FORECAST_HORIZON, FORECAST_HISTORY)
+
+
+def inventory_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Running net quantity per location and item, for each day the pair moved.
+
+    Quantities of all transaction types are summed per (location, item, day),
+    then accumulated over days. The running sum is a window per (location, item)
+    over that pair's active days, so a partition holds one row per active day,
+    never one row per movement.
+    """
+    from pyspark.sql.window import Window
+
+    daily = A.semantic_metrics(
+        _cube(spark, folder),
+        {"location_code": "location_code", "item_no": "item_no", "day": "day"},
+        {"net_quantity": A.quantity(), "events": A.events()},
+    )
+    running = Window.partitionBy("location_code", "item_no").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "location_code", "item_no", "day", "net_quantity", F.sum("net_quantity").over(running).alias("position"), "events"
+    )
+
+
+def credit_memo_sign_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit memos per posting month and document type by the sign their amount was stored with.
+
+    Credit memos arrive with either sign and the turnover rules force them
+    negative; this counts positive, negative, zero and missing amounts so the
+    source's convention can be watched. Sales credit memos (4) read the sales
+    amount; purchase credit memos (8) the purchase amount, or the cost when it is
+    missing.
+    """
+    decoded = warehouse(spark, folder).decoded_ledger().where(F.col("document_type").isin(4, 8))
+    amount = F.when(F.col("document_type") == 4, F.col("sales_amount")).otherwise(
+        F.coalesce(F.col("purchase_amount"), F.col("cost_amount"))
+    )
+    month = A.period("month", F.timestamp_millis(F.col("posting_date")))
+    rows = decoded.select(month.alias("posting_month"), "document_type", amount.alias("amount"))
+    return rows.groupBy("posting_month", "document_type").agg(
+        F.count_if(F.col("amount") > 0).alias("positive"),
+        F.count_if(F.col("amount") < 0).alias("negative"),
+        F.count_if(F.col("amount") == 0).alias("zero"),
+        F.count_if(F.col("amount").isNull()).alias("missing"),
+    )
