@@ -39,3 +39,24 @@ def test_dimension_latest_rule_aggregates_partially(spark, sf001):
 
     text = plan_text(latest_images(warehouse(spark, sf001).master_topics()))
     assert "partial_max_by" in text
+
+
+def test_large_dimensions_take_the_shuffle_path_with_the_same_rows(spark, sf001):
+    from compare import assert_same_rows
+    from turnstile.operators.dimensions import DimensionTables
+    from turnstile.operators.turnover import enrich, ledger_transactions
+    from turnstile.plans.warehouse import warehouse
+
+    wh = warehouse(spark, sf001)
+    dims = wh.dimensions()
+    unbounded = DimensionTables(dims.state, dims.sizes, max_rows=0, max_bytes=0)
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = enrich(ledger_transactions(wh.decoded_ledger()), unbounded)
+        text = plan_text(df)
+        assert "SortMergeJoin" in text
+        assert_same_rows(df.collect(), wh.events().collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -228,8 +228,7 @@ class DimensionTables:
         return n <= self.max_rows and b <= self.max_bytes
 
     def table(self, name: str) -> DataFrame:
-        t = conformed_table(self.state, SPEC_BY_NAME[name])
-        return F.broadcast(t) if self.broadcastable(name) else t
+        return conformed_table(self.state, SPEC_BY_NAME[name])
 
 
 # --- incremental state ----------------------------------------------------------------------

@@ -85,22 +85,48 @@ JOIN_ORDER = (
 )
 
 
+# Fact values that gather a large share of rows on a join key: the routed text
+# OTHER (every row of the other document family) and NULL.
+HOT_KEYS = ("OTHER",)
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, broadcastable: bool, extra=None) -> DataFrame:
+    """Left-join one dimension, keeping hot fact keys out of the shuffle.
+
+    A dimension within its size limits is broadcast. Otherwise rows whose key is
+    NULL or one of `HOT_KEYS` are split off: they can only match dimension rows
+    keyed by those values (at most one per hot key and day), which are
+    broadcast; the remaining rows take a shuffle join, where adaptive execution
+    still splits any other hot key.
+    """
+    cond = F.col(fact_key) == F.col(dim_key)
+    if extra is not None:
+        cond = cond & extra
+    if broadcastable:
+        return facts.join(F.broadcast(dim), cond, "left")
+    hot = F.col(fact_key).isNull() | F.col(fact_key).isin(*HOT_KEYS)
+    cold = facts.where(~hot).join(dim, cond, "left")
+    hot_dim = dim.where(F.col(dim_key).isin(*HOT_KEYS))
+    warm = facts.where(hot).join(F.broadcast(hot_dim), cond, "left")
+    return cold.unionByName(warm)
+
+
 def enrich(transactions: DataFrame, dims, keep: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
     """Left-join the snowflake in order and project the 22-column enriched event.
 
-    `dims.table(name)` gives each dimension in join shape. Item comes first
-    because category and group join on the item's cleaned codes. Each
-    dimension is unique per key (per key and day when `day` names the
+    `dims.table(name)` gives each dimension in join shape and
+    `dims.broadcastable(name)` whether its measured size allows a broadcast.
+    Item comes first because category and group join on the item's cleaned
+    codes. Each dimension is unique per key (per key and day when `day` names the
     transactions' day column and the tables carry `<key column>_day`), so the
     fact row count is kept.
     """
     t = transactions
     for name, fact_key in JOIN_ORDER:
         spec = SPEC_BY_NAME[name]
-        cond = F.col(fact_key) == F.col(spec.key_column)
-        if day is not None:
-            cond = cond & (F.col(day) == F.col(f"{spec.key_column}_day"))
-        t = t.join(dims.table(name), cond, "left")
+        extra = (F.col(day) == F.col(f"{spec.key_column}_day")) if day is not None else None
+        small = getattr(dims, "broadcastable", lambda _: False)(name)
+        t = join_dimension(t, dims.table(name), fact_key, spec.key_column, small, extra)
     return t.select(*[F.col(c) for c in keep], *event_projection())
 
 
