@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.ui.retainedExecutions", "50")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
