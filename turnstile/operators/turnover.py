@@ -90,25 +90,44 @@ JOIN_ORDER = (
 HOT_KEYS = ("OTHER",)
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, broadcastable: bool, extra=None) -> DataFrame:
-    """Left-join one dimension, keeping hot fact keys out of the shuffle.
-
-    A dimension within its size limits is broadcast. Otherwise rows whose key is
-    NULL or one of `HOT_KEYS` are split off: they can only match dimension rows
-    keyed by those values (at most one per hot key and day), which are
-    broadcast; the remaining rows take a shuffle join, where adaptive execution
-    still splits any other hot key.
+SPREAD_BUCKETS = 4096
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    broadcastable: bool,
+    day: str | None = None,
+    dim_day: str | None = None,
+) -> DataFrame:
+    """Left-join one dimension, keeping hot fact keys out of any single shuffle partition.
+
+    A dimension within its size limits is broadcast. Otherwise the dimension
+    rows keyed by a hot value (at most one per hot key and day) are broadcast
+    and joined first; then hot rows (NULL or `HOT_KEYS`) get a join key that
+    matches nothing and is spread over `SPREAD_BUCKETS` values, so the shuffle
+    join sees no hot key from them. Each fact row matches on at most one side,
+    and the labels of the side that matched are kept. One plan branch, no union.
     """
-    cond = F.col(fact_key) == F.col(dim_key)
-    if extra is not None:
-        cond = cond & extra
+
+    def cond(left: str, right: str, right_day: str | None):
+        c = F.col(left) == F.col(right)
+        return c & (F.col(day) == F.col(right_day)) if day is not None else c
+
     if broadcastable:
-        return facts.join(F.broadcast(dim), cond, "left")
+        return facts.join(F.broadcast(dim), cond(fact_key, dim_key, dim_day), "left")
     hot = F.col(fact_key).isNull() | F.col(fact_key).isin(*HOT_KEYS)
-    cold = facts.where(~hot).join(dim, cond, "left")
-    hot_dim = dim.where(F.col(dim_key).isin(*HOT_KEYS))
-    warm = facts.where(hot).join(F.broadcast(hot_dim), cond, "left")
-    return cold.unionByName(warm)
+    hot_dim = dim.where(F.col(dim_key).isin(*HOT_KEYS)).select(*[F.col(c).alias(f"_hot_{c}") for c in dim.columns])
+    t = facts.join(F.broadcast(hot_dim), cond(fact_key, f"_hot_{dim_key}", f"_hot_{dim_day}" if dim_day else None), "left")
+    spread = F.concat(
+        F.lit("\u0000"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(SPREAD_BUCKETS)).cast("string")
+    )
+    t = t.withColumn("_join_key", F.when(hot, spread).otherwise(F.col(fact_key)))
+    t = t.join(dim, cond("_join_key", dim_key, dim_day), "left")
+    merged = [F.coalesce(F.col(c), F.col(f"_hot_{c}")).alias(c) for c in dim.columns]
+    return t.select(*[F.col(c) for c in facts.columns], *merged)
 
 
 def enrich(transactions: DataFrame, dims, keep: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
@@ -124,9 +143,9 @@ def enrich(transactions: DataFrame, dims, keep: tuple[str, ...] = (), day: str |
     t = transactions
     for name, fact_key in JOIN_ORDER:
         spec = SPEC_BY_NAME[name]
-        extra = (F.col(day) == F.col(f"{spec.key_column}_day")) if day is not None else None
+        dim_day = f"{spec.key_column}_day" if day is not None else None
         small = getattr(dims, "broadcastable", lambda _: False)(name)
-        t = join_dimension(t, dims.table(name), fact_key, spec.key_column, small, extra)
+        t = join_dimension(t, dims.table(name), fact_key, spec.key_column, small, day, dim_day)
     return t.select(*[F.col(c) for c in keep], *event_projection())
 
 
