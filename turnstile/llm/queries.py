@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.llm import decontamination, packing, token_counts
+from turnstile.llm import decontamination, embedding_dedup, jaccard_join, packing, token_counts
 
 SEQUENCE_LENGTH = 2048
 
@@ -36,3 +36,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document."""
     return token_counts.document_token_counts(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), SEQUENCE_LENGTH)
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard_join.similar_documents(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), cosine=0.98)
