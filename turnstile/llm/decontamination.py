@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnstile.llm.pattern_search import PatternIndex
-from turnstile.llm.text_bytes import Block, Spans, blocks, lower_ascii, span_hashes, text_column, words
+from turnstile.llm.text_bytes import Block, Spans, blocks, lower_ascii, span_hashes, text_column, word_bytes, words
 from turnstile.session import scratch_dir
 
 #: Benchmark text that is searched for at once. A larger benchmark takes several passes over the documents.
@@ -21,16 +21,7 @@ _SPACE = 0x20
 _LETTERS = lower_ascii()
 
 
-def _word_bytes() -> np.ndarray:
-    """Digits, letters, and all bytes of non-ASCII characters; anything else separates words."""
-    inside = np.zeros(256, bool)
-    for first, last in ("09", "AZ", "az"):
-        inside[ord(first) : ord(last) + 1] = True
-    inside[0x80:] = True
-    return inside
-
-
-_INSIDE = _word_bytes()
+_INSIDE = word_bytes()
 
 
 def normalised(block: Block) -> tuple[np.ndarray, np.ndarray, Spans]:

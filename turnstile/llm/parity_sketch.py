@@ -74,8 +74,8 @@ def bit_sketch(tokens: np.ndarray, percent: int) -> bytes:
 
     A sketch of twice the length becomes comparable by adding its halves.
     """
-    size = 256
-    while size < 8 * (100 - percent) * len(tokens) // 100:
+    size = 512
+    while size < 32 * (100 - percent) * len(tokens) // 100:
         size *= 2
     flips = np.bincount((mix(tokens) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()

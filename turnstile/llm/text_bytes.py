@@ -106,3 +106,12 @@ def lower_ascii() -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[ord("A") : ord("Z") + 1] += 32
     return table
+
+
+def word_bytes() -> np.ndarray:
+    """Byte table of word characters: digits, letters, and all bytes of non-ASCII characters."""
+    inside = np.zeros(256, bool)
+    for first, last in ("09", "AZ", "az"):
+        inside[ord(first) : ord(last) + 1] = True
+    inside[0x80:] = True
+    return inside
