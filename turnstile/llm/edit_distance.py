@@ -1,0 +1,66 @@
+"""Banded bit-parallel edit distance as a column expression of built-in functions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BITS = (1 << 32) - 1
+
+
+def _let(value: Column, use) -> Column:
+    """`use` applied to a value that is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _invert(bits: Column) -> Column:
+    return F.bitwise_not(bits).bitwiseAND(F.lit(_BITS))
+
+
+def banded_edit_distance(longer: Column, shorter: Column, most: int) -> Column:
+    """The edit distance of two texts, right wherever it is at most `most` (14 or less); else some number above it.
+
+    `longer` has as many characters as `shorter` or up to `most` more. One pass
+    over `shorter` keeps the vertical differences of the 2 * most + 1 cells around
+    the diagonal as bits of two numbers, so a column of the table takes a fixed
+    number of bit operations. Bit b stands for row j - most + b of column j.
+    """
+    state = F.struct(
+        F.lit((_BITS << most) & _BITS).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), F.lit(0).cast("long").alias("distance")
+    )
+    size = F.char_length(longer) - F.char_length(shorter)
+
+    def run(chars: Column) -> Column:
+        long, short = chars["long"], chars["short"]
+
+        def column(s: Column, j: Column) -> Column:
+            same = F.lit(0).cast("long")
+            for b in range(2 * most + 1):
+                equal = F.get(long, j - most + b - 1) == F.get(short, j - 1)
+                same = same.bitwiseOR(F.when(equal, F.lit(1 << b)).otherwise(F.lit(0)).cast("long"))
+            up, down = s["up"], s["down"]
+
+            def step(free: Column) -> Column:
+                right = down.bitwiseOR(_invert(free.bitwiseOR(up)))
+                moved = F.shiftrightunsigned(free, 1)
+                return F.struct(
+                    free.bitwiseAND(up).bitwiseOR(_invert(moved.bitwiseOR(right))).alias("up"),
+                    moved.bitwiseAND(right).alias("down"),
+                    (s["distance"] + 1 - F.shiftrightunsigned(free, most).bitwiseAND(F.lit(1))).alias("distance"),
+                )
+
+            def free(x: Column) -> Column:
+                return (x.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(x).bitwiseOR(down).bitwiseAND(F.lit(_BITS))
+
+            return _let(same, lambda x: _let(free(x), step))
+
+        return F.aggregate(F.when(F.size(short) > 0, F.sequence(F.lit(1), F.size(short))).otherwise(F.array().cast("array<int>")), state, column)
+
+    def total(s: Column) -> Column:
+        below = F.lit(0).cast("long")
+        for extra in range(1, most + 1):
+            below = F.when(size == extra, F.lit(((1 << extra) - 1) << most).cast("long")).otherwise(below)
+        return s["distance"] + F.bit_count(s["up"].bitwiseAND(below)) - F.bit_count(s["down"].bitwiseAND(below))
+
+    letters = [F.when(x == "", F.array().cast("array<string>")).otherwise(F.split(x, "")) for x in (longer, shorter)]
+    return _let(_let(F.struct(letters[0].alias("long"), letters[1].alias("short")), run), total)
