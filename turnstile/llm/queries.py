@@ -9,8 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from turnstile.llm import decontamination, embedding_dedup, jaccard_join, packing, token_counts
+from pyspark.sql import functions as F
+
+from turnstile.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    personal_data,
+    token_counts,
+    toxicity,
+)
 
 SEQUENCE_LENGTH = 2048
 
@@ -46,3 +57,34 @@ def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.98."""
     return embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the lines that repeat an earlier line of the corpus, or one at most two edits away."""
+    docs = table(spark, folder, "documents")
+    repeated = line_dedup.repeated_lines(docs, edits=2).withColumnRenamed("doc_id", "id")
+    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
+    joined = lines.join(repeated, F.col("doc_id") == F.col("id"), "left")
+    return joined.select("doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated_lines"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of them; the rest is held out to measure accuracy."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out)
+    found = language_id.identify(docs, language_id.fit(docs.where("not held_out").select("text", "lang")))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in each document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return personal_data.personal_data_digests(docs, personal_data.fit(docs))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality, then that it is toxic, and the decision on the latter."""
+    docs, categories = table(spark, folder, "documents").select("doc_id", "text"), ["quality", "toxic"]
+    found = toxicity.score(docs, toxicity.fit(docs, table(spark, folder, "labels"), categories), categories)
+    chances = [F.col(c).alias(f"{c}_chance") for c in categories]
+    return found.select("doc_id", *chances, (F.col("toxic") >= 0.5).alias("toxic"))
