@@ -8,6 +8,7 @@ one returns training sequences instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.llm import queries
 from turnstile.llm.components import stored
@@ -20,8 +21,8 @@ from turnstile.llm.packing import pack_documents
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the network knows; texts that are null or have no letters go."""
-    found = identify(docs.withColumnRenamed("score", "score_before") if "score" in docs.columns else docs, fit(docs.select("text", "lang")))
-    return found.where("lang_pred <> 'und'").select(*docs.columns)
+    found = identify(docs.select("text", F.struct("*").alias("row")), fit(docs.select("text", "lang")))
+    return found.where("lang_pred <> 'und'").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -98,8 +98,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """The documents without their repeated lines; those that lose all their lines go."""
-    repeated = repeated_lines(docs, edits).withColumnRenamed("doc_id", "repeated_in")
-    joined = docs.join(repeated, F.col("doc_id") == F.col("repeated_in"), "left").drop("repeated_in")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    joined = rows.join(repeated_lines(docs, edits), "doc_id", "left")
     left = F.filter(F.split("text", "\n"), lambda line, nth: ~F.array_contains("repeated", nth))
-    changed = joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).when(F.size(left) > 0, F.array_join(left, "\n")))
-    return changed.where("repeated is null or text is not null").select(*docs.columns)
+    text = F.when(F.col("repeated").isNull(), F.col("text")).when(F.size(left) > 0, F.array_join(left, "\n"))
+    changed = joined.select("row", "repeated", text.alias("text")).where("repeated is null or text is not null")
+    return changed.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -29,6 +29,9 @@ LEAST_CHANCE, ROUNDS = 0.9, 20
 #: Spans count as similar if their last digits agree; fewer digits agree by chance.
 SHARED_DIGITS = 7
 
+#: Pairs of similar spans with equal labels that training starts from: two labels of one number hardly ever differ.
+SAME_LABEL_PAIRS = 1000
+
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -165,7 +168,7 @@ def train(examples: list[tuple[str, list[Span]]], rounds: int = 300) -> Field:
         for i, j in similar_spans(text, spans):
             if min(spans[i][1], spans[j][1]) >= 0:
                 skip[spans[i][1] + 1, spans[j][1] + 1] += 1
-    skip += np.eye(labels) * (10 + len(rows) / 100)
+    skip += np.eye(labels) * SAME_LABEL_PAIRS
     width = len(features("", (0, 0, 0)))
     x, y = np.array(rows).reshape(-1, width), np.eye(labels)[np.array(target, int)]
     looks = np.zeros((width, labels))
