@@ -3,7 +3,8 @@
 Only built-in functions run on the rows. Each distinct line is cut into one
 segment more than the edits allowed, so that one segment survives any such edits.
 Hashes of the segments are joined with hashes of those substrings of other lines
-that can be such a segment, and the pairs found are compared as a whole.
+that can be such a segment, and the pairs found are compared as a whole by the
+edit distance within a band around the diagonal.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import stored
-from turnstile.llm.edit_distance import banded_edit_distance
 
 #: Characters from which on a line counts; shorter ones repeat by chance and always stay.
 LEAST_CHARS = 32
 
+#: Letters whose numbers are compared before the lines are. One edit changes these numbers by 2 in sum at most.
+COUNTED_LETTERS = "enathiorsu"
+
 #: Line hashes that are sent to all executors at most (about 80 MB); more are joined by a shuffle.
 BROADCAST_KEYS = 5_000_000
 
@@ -55,6 +58,24 @@ def probe_keys(line: Column, size: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often the line has each counted letter, modulo 64, in 6 bits each."""
+    packed = F.lit(0).cast("long")
+    for place, letter in enumerate(COUNTED_LETTERS):
+        number = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        packed = packed.bitwiseOR(F.shiftleft(number.bitwiseAND(F.lit(63)).cast("long"), 6 * place))
+    return packed
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """By how many letters two counts differ at least."""
+    apart = F.lit(0).cast("long")
+    for place in range(len(COUNTED_LETTERS)):
+        one, other = (F.shiftright(x, 6 * place).bitwiseAND(F.lit(63)) for x in (a, b))
+        apart = apart + F.least(F.abs(one - other), 64 - F.abs(one - other))
+    return apart
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     each = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line")).withColumn("size", F.char_length("line"))
     return each.where(F.col("size") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("line"))
@@ -62,16 +83,22 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def similar_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """Pairs (a, b) of different distinct lines at most `edits` apart."""
-    index = distinct.select(F.explode("segments").alias("key"), F.col("line_id").alias("a"))
-    probe = distinct.select(F.explode("probes").alias("key"), F.col("line_id").alias("b"))
-    pairs = stored(index.join(probe, "key").where("a <> b").select("a", "b").distinct(), "line-pairs")
+    own = ["line_id", "size", "letters"]
+    index = distinct.select(F.explode("segments").alias("key"), *[F.col(c).alias(f"{c}_a") for c in own])
+    probe = distinct.select(F.explode("probes").alias("key"), *[F.col(c).alias(f"{c}_b") for c in own])
+    # Lines of one length would meet twice.
+    near = (F.col("size_a") < F.col("size_b")) | (F.col("line_id_a") < F.col("line_id_b"))
+    near &= (letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits)
+    pairs = stored(index.join(probe, "key").where(near).select(F.col("line_id_a").alias("a"), F.col("line_id_b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
     texts = stored(_lines(docs).join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]), "lines")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")), side)
-    return pairs.where(banded_edit_distance(F.col("line_b"), F.col("line_a"), edits) <= edits).select("a", "b")
+    # Few tasks would do, going by bytes; but each pair takes some work.
+    within = F.levenshtein("line_a", "line_b", edits) >= 0
+    return pairs.repartition("a", "b").where(within).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
@@ -84,8 +111,17 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "nth")
-    keyed = lines.select("line_id", place.alias("place"), segment_keys(F.col("line"), F.col("size"), edits).alias("segments"), probe_keys(F.col("line"), F.col("size"), edits).alias("probes"))
-    distinct = stored(keyed.groupBy("line_id").agg(F.min("place").alias("place"), F.first("segments").alias("segments"), F.first("probes").alias("probes")), "distinct-lines")
+    line, size = F.col("line"), F.col("size")
+    keyed = lines.select(
+        "line_id",
+        place.alias("place"),
+        "size",
+        letter_counts(line).alias("letters"),
+        segment_keys(line, size, edits).alias("segments"),
+        probe_keys(line, size, edits).alias("probes"),
+    )
+    one = [F.first(c).alias(c) for c in ("size", "letters", "segments", "probes")]
+    distinct = stored(keyed.groupBy("line_id").agg(F.min("place").alias("place"), *one), "distinct-lines")
     first = distinct.select("line_id", "place")
     links = stored(similar_lines(docs, distinct, edits), "line-links")
     links = links.union(links.select("b", "a")).toDF("line_id", "other")

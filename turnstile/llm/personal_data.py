@@ -30,7 +30,7 @@ LEAST_CHANCE, ROUNDS = 0.9, 20
 SHARED_DIGITS = 7
 
 #: Pairs of similar spans with equal labels that training starts from: two labels of one number hardly ever differ.
-SAME_LABEL_PAIRS = 1000
+SAME_LABEL_PAIRS = 100_000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
