@@ -56,7 +56,7 @@ def test_sample_rows_belong_to_cube_and_repeat(spark, sf001):
 def test_forecast_matches_least_squares(spark, sf001):
     import numpy as np
 
-    series = serving._category_months(serving._cube(spark, sf001)).where("sales IS NOT NULL").collect()
+    series = serving._category_months(serving._cube(spark, sf001)).where("sales IS NOT NULL AND month > DATE'1753-01-01'").collect()
     by_cat = {}
     for r in series:
         by_cat.setdefault(r.item_category_name, []).append(((r.month.year - 1970) * 12 + r.month.month - 1, r.sales))
@@ -65,6 +65,5 @@ def test_forecast_matches_least_squares(spark, sf001):
     for r in got:
         pts = sorted(by_cat[r.item_category_name])
         last = pts[-1][0]
-        pts = [p for p in pts if p[0] > last - serving.FORECAST_HISTORY]
         slope, intercept = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
         assert abs(r.forecast - (intercept + slope * (last + 1))) <= 1e-6 * max(1.0, abs(r.forecast))

@@ -88,7 +88,7 @@ def day_range_filter(start: str, end: str):
     """Predicate on `day` that covers every instant in [start, end), for partition pruning."""
     from turnstile.functions.rules import utc_instant
 
-    return (F.col("day") >= utc_date(utc_instant(start))) & (F.col("day") <= utc_date(utc_instant(end)))
+    return (F.col("day") >= utc_date(utc_instant(start))) & (F.col("day") <= utc_date(utc_instant(end) - F.expr("interval 1 microsecond")))
 
 
 def time_range(cube: DataFrame, start: str, end: str) -> DataFrame:

@@ -148,7 +148,7 @@ def conform_state(latest: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIO
         *labels,
         "last_partition",
         "last_offset",
-        (F.col("op") == F.lit("d")).alias("deleted"),
+        F.col("op").eqNullSafe("d").alias("deleted"),
     )
 
 

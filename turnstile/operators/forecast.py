@@ -18,15 +18,12 @@ def month_index(month: str) -> F.Column:
     return (F.year(month) - 1970) * 12 + F.month(month) - 1
 
 
-def linear_trend_forecast(series: DataFrame, keys: list[str], month: str, value: str, horizon: int, history: int | None = None) -> DataFrame:
+def linear_trend_forecast(series: DataFrame, keys: list[str], month: str, value: str, horizon: int) -> DataFrame:
     """Per series: fitted slope and intercept, and forecasts for the next `horizon` months.
 
-    `history` keeps only the last that many months before each series' last
-    month. Series with fewer than two observed months get no forecast.
+    The whole history counts. Series with fewer than two observed months get no forecast.
     """
     s = series.where(F.col(value).isNotNull()).withColumn("_m", month_index(month))
-    if history is not None:
-        s = _recent(s, keys, history)
     fit = s.groupBy(*keys).agg(
         F.regr_slope(F.col(value), F.col("_m").cast("double")).alias("slope"),
         F.regr_intercept(F.col(value), F.col("_m").cast("double")).alias("intercept"),
@@ -45,9 +42,3 @@ def linear_trend_forecast(series: DataFrame, keys: list[str], month: str, value:
         "months",
     )
 
-
-def _recent(s: DataFrame, keys: list[str], history: int) -> DataFrame:
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy(*keys)
-    return s.withColumn("_last", F.max("_m").over(w)).where(F.col("_m") > F.col("_last") - history).drop("_last")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HLL_LG_K = 12
+HLL_LG_K = 14
 THETA_LG_NOM = 14
 
 

@@ -395,24 +395,27 @@ def cube_sql(spark: SparkSession, folder: str) -> DataFrame:
     return A.cube_sql(
         spark,
         CUBE_SQL_EXAMPLE,
-        {"start": dt.datetime(2026, 1, 1), "end": dt.datetime(2026, 10, 1), "country": "FR"},
+        {"start": dt.datetime(2026, 1, 1, tzinfo=dt.UTC), "end": dt.datetime(2026, 10, 1, tzinfo=dt.UTC), "country": "FR"},
         cube=_cube(spark, folder),
     )
 
 
 FORECAST_HORIZON = 6
-FORECAST_HISTORY = 36
+
+#: The ERP stores this date for entries without a posting date.
+BLANK_MONTH = "1753-01-01"
 
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales forecast per item category for the six months after each category's last month.
 
-    A least-squares trend over the last 36 months of each category's monthly series.
+    A least-squares trend over each category's whole monthly series. Entries
+    without a posting date belong to no month.
     """
     from turnstile.operators.forecast import linear_trend_forecast
 
-    series = _category_months(_cube(spark, folder))
-    return linear_trend_forecast(series, ["item_category_name"], "month", "sales", FORECAST_HORIZON, FORECAST_HISTORY)
+    series = _category_months(_cube(spark, folder)).where(F.col("month") != F.lit(BLANK_MONTH).cast("date"))
+    return linear_trend_forecast(series, ["item_category_name"], "month", "sales", FORECAST_HORIZON)
 
 
 def inventory_position(spark: SparkSession, folder: str) -> DataFrame:
