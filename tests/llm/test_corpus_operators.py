@@ -14,7 +14,7 @@ from turnstile.llm.jaccard_join import similar_documents
 from turnstile.llm.line_dedup import drop_repeated_lines, repeated_lines
 from turnstile.llm.packing_plan import packing_plan
 from turnstile.llm.parity_sketch import chunk_signatures
-from turnstile.llm.personal_data import pattern_spans
+from turnstile.llm.personal_data import candidate_spans, labelled_spans, pattern_spans, train
 
 DOCS = "doc_id long, text string"
 
@@ -110,3 +110,12 @@ def test_patterns_of_personal_data():
     """Made-up addresses and numbers."""
     text = "a.b@c.de, 1.2.3.4 and 999.1.1.1, 4111 1111 1111 1111, +1 (555) 123-4567"
     assert [text[a:b] for a, _, b in pattern_spans(text)] == ["a.b@c.de", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 123-4567"]
+
+
+def test_field_finds_a_known_number_in_another_form():
+    """Made-up phone numbers; the second form lacks the country code that the pattern needs."""
+    texts = [f"call +1 (555) {n}-4567 or +1 555 {n} 4567, item {n}{n}{n}" for n in range(100, 160)]
+    examples = [(t, sorted(pattern_spans(t) + candidate_spans(t, pattern_spans(t)))) for t in texts]
+    text = "call +1 (555) 123-4567, later 555 123 4567 again"
+    known, added = labelled_spans(text, train(examples))
+    assert [text[a:b] for a, _, b in known + added] == ["+1 (555) 123-4567", "555 123 4567"]

@@ -24,7 +24,7 @@ KINDS = ("email", "ip", "card", "phone")
 FIT_TEXTS = 20_000
 
 #: Chance from which on a span that no pattern finds is reported, and rounds of messages at most.
-LEAST_CHANCE, ROUNDS = 0.9, 20
+LEAST_CHANCE, ROUNDS = 0.8, 20
 
 #: Spans count as similar if their last digits agree; fewer digits agree by chance.
 SHARED_DIGITS = 7
