@@ -3,8 +3,8 @@
 Only built-in functions run on the rows. Each distinct line is cut into one
 segment more than the edits allowed, so that one segment survives any such edits.
 Hashes of the segments are joined with hashes of those substrings of other lines
-that can be such a segment, and the pairs found are compared as a whole by the
-edit distance within a band around the diagonal.
+that can be such a segment, and the pairs found are compared as a whole by a
+bit-parallel edit distance within a band around the diagonal.
 """
 
 from __future__ import annotations
@@ -76,6 +76,42 @@ def letters_apart(a: Column, b: Column) -> Column:
     return apart
 
 
+def _code_points(line: Column) -> Column:
+    return F.transform(F.filter(F.split(line, ""), lambda char: char != ""), F.ascii)
+
+
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines are at most `edits` (up to 4) insertions, deletions and substitutions apart.
+
+    One long holds the state: for each number of edits, a lane with a bit for each
+    diagonal of the band, set if that many edits lead there. Each character of `b`
+    moves all lanes and diagonals at once: along a diagonal where the characters
+    match, and otherwise into the next lane.
+    """
+    width = 2 * edits + 1
+    lane = width + 1
+    every_lane = sum(1 << (lane * e) for e in range(edits + 1))
+    band = F.lit(every_lane * ((1 << width) - 1)).cast("long")
+
+    def matches(own: Column, char: Column, at: Column) -> Column:
+        same = [F.when(F.get(own, at + (d - edits)) == char, F.lit(every_lane << d)).otherwise(0).cast("long") for d in range(width)]
+        return sum(same[1:], same[0])
+
+    def move(state: Column, match: Column) -> Column:
+        moved = state.bitwiseAND(match).bitwiseOR(F.shiftleft(state, lane)).bitwiseOR(F.shiftleft(state, lane - 1)).bitwiseAND(band)
+        for _ in range(edits):
+            moved = moved.bitwiseOR(F.shiftleft(moved, lane + 1).bitwiseAND(band))
+        return moved
+
+    # The outer array binds the characters of `a`, so that they are split once and not for each character of `b`.
+    points = F.transform(F.array(_code_points(a)), lambda own: F.transform(_code_points(b), lambda char, at: matches(own, char, at)))
+    start = sum(1 << (lane * e + edits + i) for e in range(edits + 1) for i in range(e + 1))
+    state = F.aggregate(F.flatten(points), F.lit(start).cast("long"), move)
+    end = F.char_length(a) - F.char_length(b)
+    diagonal = F.least(F.greatest(end, F.lit(-edits)), F.lit(edits)) + (lane * edits + edits)
+    return (F.abs(end) <= edits) & (F.getbit(state, diagonal) == 1)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     each = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line")).withColumn("size", F.char_length("line"))
     return each.where(F.col("size") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("line"))
@@ -97,7 +133,7 @@ def similar_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")), side)
     # Few tasks would do, going by bytes; but each pair takes some work.
-    within = F.levenshtein("line_a", "line_b", edits) >= 0
+    within = within_edits(F.col("line_a"), F.col("line_b"), edits)
     return pairs.repartition("a", "b").where(within).select("a", "b")
 
 
