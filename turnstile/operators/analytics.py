@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from turnstile.functions.rules import utc_date, utc_month, utc_year
-from turnstile.functions.schemas import DIMENSIONS
 
 # --- named metrics ----------------------------------------------------------------
 
@@ -61,14 +60,17 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 GRAINS = {
+    "hour": lambda t: F.date_trunc("hour", t),
     "day": lambda t: utc_date(t),
+    "week": lambda t: F.trunc(utc_date(t), "week"),
     "month": lambda t: utc_month(t),
+    "quarter": lambda t: F.trunc(utc_date(t), "quarter"),
     "year": lambda t: F.make_date(utc_year(t), F.lit(1), F.lit(1)),
 }
 
 
 def period(grain: str, ts: Column | str = "__time") -> Column:
-    """Start of the UTC `grain` period ('day', 'month', 'year') of an instant, as a date."""
+    """Start of the UTC `grain` period (see `GRAINS`) of an instant: a timestamp for hours, else a date. Weeks begin on Monday."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return GRAINS[grain](ts)
 
@@ -86,17 +88,26 @@ def semantic_metrics(df: DataFrame, dims: Mapping[str, Column | str], metrics: M
 class Filter:
     """One dashboard filter. Values are bound as literals, so quotes are plain text.
 
-    op: 'in', 'eq', 'ne', 'contains', 'like'. NULL never passes any filter.
+    op: 'in', 'not in', 'eq', 'ne', 'between' (both ends included), 'contains',
+    'like', 'is null', 'is not null'. NULL passes 'is null' alone.
     """
 
     column: str
     op: str
-    value: object
+    value: object = None
 
     def column_expr(self) -> Column:
         c = F.col(self.column)
+        if self.op == "is null":
+            return c.isNull()
+        if self.op == "is not null":
+            return c.isNotNull()
         if self.op == "in":
             cond = c.isin(*list(self.value))
+        elif self.op == "not in":
+            cond = ~c.isin(*list(self.value))
+        elif self.op == "between":
+            cond = c.between(*self.value)
         elif self.op == "eq":
             cond = c == F.lit(self.value)
         elif self.op == "ne":
@@ -170,16 +181,16 @@ def timeseries(df: DataFrame, grain: str, by: list[str], metrics: Mapping[str, C
 
 
 def time_compare(
-    series: DataFrame, time_col: str, keys: list[str], value: str, months_back: int, prefix: str
+    series: DataFrame, time_col: str, keys: list[str], value: str, back: int, prefix: str, unit: str = "MONTH"
 ) -> DataFrame:
-    """Each row beside the same keys' value `months_back` months earlier (NULL when that period is absent).
+    """Each row beside the same keys' value `back` months (or days, weeks, quarters) earlier; NULL when that period is absent.
 
     A null-safe left self-join on the shifted period: a missing period gives NULL
     instead of the previous row that happens to exist.
     """
     prev = series.select(
         *[F.col(k).alias(f"_p_{k}") for k in keys],
-        F.add_months(F.col(time_col), months_back).alias("_p_t"),
+        F.timestamp_add(unit, F.lit(back), F.col(time_col)).cast(series.schema[time_col].dataType).alias("_p_t"),
         F.col(value).alias(f"{prefix}{value}"),
     )
     cond = reduce(
@@ -246,33 +257,30 @@ def hierarchy_totals(df: DataFrame, levels: list[str], metric: Column, metric_na
     """Subtotals at every prefix of `levels` and each node's share of its parent.
 
     One `rollup` pass (grouping sets); `level` is the number of grouped levels,
-    so a subtotal is told apart from a NULL member. The parent's value is joined
-    back on the null-safe prefix key.
+    so a subtotal is told apart from a NULL member. A node's parent has the same
+    members but the node's own, so the two are joined on all of them.
     """
-    depth = len(levels)
-    gid = F.grouping_id(*levels)
     level_expr = reduce(
         lambda a, b: a + b,
         [F.when(F.grouping(c) == 0, F.lit(1)).otherwise(F.lit(0)) for c in levels],
     )
-    nodes = df.rollup(*levels).agg(metric.alias(metric_name), gid.alias("_gid"), level_expr.cast("int").alias("level"))
-    nodes = nodes.drop("_gid")
+    nodes = df.rollup(*levels).agg(metric.alias(metric_name), level_expr.cast("int").alias("level"))
     parents = nodes.select(
         (F.col("level") + 1).alias("_child_level"),
         *[F.col(c).alias(f"_par_{c}") for c in levels],
         F.col(metric_name).alias("_parent_value"),
     )
-    cond = nodes["level"] == parents["_child_level"]
-    for i, c in enumerate(levels):
-        # A child at level L matches its parent on the first L-1 members; deeper members are NULL in both.
-        cond = cond & (
-            (nodes["level"] <= F.lit(i + 1)) | nodes[c].eqNullSafe(parents[f"_par_{c}"])
-        )
-    joined = nodes.join(parents, cond, "left")
+    above = [F.when(F.col("level") > i + 1, F.col(c)).alias(f"_above_{c}") for i, c in enumerate(levels)]
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(f"_above_{c}").eqNullSafe(F.col(f"_par_{c}")) for c in levels],
+        F.col("level") == F.col("_child_level"),
+    )
+    joined = nodes.select("*", *above).join(parents, cond, "left")
     share = safe_ratio(F.col(metric_name), F.col("_parent_value"))
     return joined.select(
         "level", *levels, metric_name, F.when(F.col("level") > 0, share).alias("share")
-    ).where(F.col("level") <= depth)
+    )
 
 
 def flow_totals(df: DataFrame, source: str, target: str, metrics: Mapping[str, Column]) -> DataFrame:
@@ -315,6 +323,3 @@ def cube_sql(spark: SparkSession, sql: str, args: Mapping[str, object] | None =
     Parameters are bound as typed literals by Spark, never spliced into the text.
     """
     return spark.sql(sql, args=dict(args or {}), **frames)
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["DIMENSIONS"]

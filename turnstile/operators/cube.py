@@ -8,11 +8,15 @@ same cube by summing again, counts included.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from turnstile.functions.rules import utc_date
+from turnstile.functions.rules import utc_date, utc_instant
 from turnstile.functions.schemas import CUBE_COLUMNS, CUBE_KEY, CUBE_SCHEMA
+from turnstile.sources.folders import exists, write_once
 
 METRIC_SOURCES = {
     "total_sales_turnover": "sales_turnover",
@@ -86,154 +90,100 @@ def read_cube(spark: SparkSession, path: str) -> DataFrame:
 
 def day_range_filter(start: str, end: str):
     """Predicate on `day` that covers every instant in [start, end), for partition pruning."""
-    from turnstile.functions.rules import utc_instant
-
     return (F.col("day") >= utc_date(utc_instant(start))) & (F.col("day") <= utc_date(utc_instant(end) - F.expr("interval 1 microsecond")))
 
 
 def time_range(cube: DataFrame, start: str, end: str) -> DataFrame:
     """Rows with `__time` in [start, end) UTC; the derived day predicate prunes partitions."""
-    from turnstile.functions.rules import utc_instant
-
     return cube.where(day_range_filter(start, end)).where(
         (F.col("__time") >= utc_instant(start)) & (F.col("__time") < utc_instant(end))
     )
 
 
-# --- maintenance of stored cubes ------------------------------------------------------------
+# --- stored cubes that grow and change --------------------------------------------------------
+#
+# Such a cube is a folder of parts. Each ingested batch is a part with the batch's number.
+# Compaction and reindexing write parts with negative numbers, and then a new list of the days
+# that these replace. The list takes effect as a whole, so readers see all days change at once.
+# Replaced rows stay on disk, and readers that began earlier go on undisturbed.
 
-BATCH_COLUMN = "batch_id"
-COMPACTED_BATCH = -1
+PART = "part"
+_REPLACED = "day date, current long, through long"
 
 
-def stored_cube_schema():
-    """Stored partial roll-ups: the cube columns plus the id of the batch that wrote them."""
-    from pyspark.sql.types import LongType, StructField, StructType
+def write_part(rows: DataFrame, path: str, part: int) -> bool:
+    """Store one batch's partial roll-up; a batch that is stored already stays as it is, so a replay counts once."""
+    return write_once(rows.select(*CUBE_COLUMNS).hint("rebalance", "day"), f"{path}/parts/part={part}", ["day"])
 
-    return StructType(list(CUBE_SCHEMA.fields) + [StructField(BATCH_COLUMN, LongType(), True)])
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    schema = StructType(list(CUBE_SCHEMA.fields) + [StructField(PART, LongType(), True)])
+    return spark.read.schema(schema).parquet(f"{path}/parts")
 
-def write_partials(partials: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch's partial roll-up into the day partitions of a stored cube.
 
-    Rows carry their batch id, so a batch that is written again after a failure
-    (same id, same input) is recognised and counted once when the cube is read.
-    """
-    (
-        partials.select(*CUBE_COLUMNS)
-        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .hint("rebalance", "day")
-        .write.mode("append")
-        .partitionBy("day")
-        .parquet(path)
-    )
+def _replaced_days(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
+    """Version and rows of the newest list: on `day`, part `current` stands for all parts up to `through`."""
+    if not exists(spark, f"{path}/replaced"):
+        return 0, spark.createDataFrame([], _REPLACED)
+    lists = spark.read.schema(f"{_REPLACED}, version long").parquet(f"{path}/replaced")
+    newest = lists.agg(F.max("version")).first()[0]
+    return newest, lists.where(F.col("version") == newest).drop("version")
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a stored cube that count, each with the part it lies in."""
+    # One row per calendar day at most.
+    replaced = F.broadcast(_replaced_days(spark, path)[1])
+    later = F.col("through").isNull() | (F.col(PART) > F.col("through"))
+    counts = F.when(F.col(PART) < 0, F.col(PART).eqNullSafe(F.col("current"))).otherwise(later)
+    return _stored(spark, path).join(replaced, "day", "left").where(counts).select(*CUBE_COLUMNS, PART)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """A stored cube of partial roll-ups, merged on read: one row per key, sums of sums and counts.
+    """A stored cube of partial roll-ups, merged on read: one row per key, sums of sums and counts."""
+    return merge_rollups(read_parts(spark, path))
 
-    Copies of one batch's rows (a replayed batch) are dropped before summing.
-    """
-    stored = spark.read.schema(stored_cube_schema()).parquet(path)
-    unique = stored.dropDuplicates([BATCH_COLUMN] + CUBE_KEY)
-    return merge_rollups(unique)
 
+def newest_part(spark: SparkSession, path: str) -> int:
+    """Number of the last stored batch, -1 without any."""
+    return max(_stored(spark, path).agg(F.max(PART)).first()[0] or 0, -1)
 
-def _day_table(spark: SparkSession, path: str, schema) -> str:
-    import uuid
 
-    name = f"turnstile_days_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (day) LOCATION '{path}'")
-    return name
+def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: DataFrame, through: int) -> None:
+    """Put `rows` in place of all that the parts up to `through` hold for `days`; a day without rows becomes empty."""
+    version, replaced = _replaced_days(spark, path)
+    part = -time.time_ns()
+    write_part(rows, path, part)
+    now = days.select("day", F.lit(part).cast("long").alias("current"), F.lit(through).cast("long").alias("through"))
+    listed = now.unionByName(replaced.join(days, "day", "left_anti")).coalesce(1)
+    if not write_once(listed, f"{path}/replaced/version={version + 1}"):
+        raise RuntimeError(f"another job replaced days of {path} at the same time; run this one again")
 
 
-def replace_days(spark: SparkSession, path: str, staged: DataFrame, cleared_days: list, schema=None) -> None:
-    """Replace whole days of a stored cube with staged rows.
+def compact(spark: SparkSession, path: str) -> list:
+    """Merge each day that lies in several parts into one row per key; returns these days.
 
-    Days present in `staged` are replaced with a dynamic partition overwrite,
-    one day at a time atomically by Spark's commit protocol; days listed in
-    `cleared_days` that have no staged rows are emptied with a static
-    partition overwrite of no rows. Other days are untouched. `staged` must not
-    be read from `path` itself: stage it elsewhere first.
+    Only such days are read, and running it again finds nothing to do. Batches
+    that arrive meanwhile stay parts of their own.
     """
-    schema = schema or CUBE_SCHEMA
-    cols = [f.name for f in schema.fields]
-    (
-        staged.select(*cols)
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    if not cleared_days:
-        return
-    table = _day_table(spark, path, schema)
-    try:
-        empty = spark.createDataFrame([], schema).drop("day")
-        view = f"{table}_empty"
-        empty.createOrReplaceTempView(view)
-        data_cols = ", ".join(f"`{c}`" for c in cols if c != "day")
-        for d in cleared_days:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{d.isoformat()}') SELECT {data_cols} FROM {view}")
-        spark.catalog.dropTempView(view)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
-def days_to_compact(spark: SparkSession, path: str) -> list:
-    """Days stored in more than one file (several batches, replays or tasks); one row per such day."""
-    stored = spark.read.schema(stored_cube_schema()).parquet(path)
-    per_day = stored.groupBy("day").agg(F.countDistinct(F.col("_metadata.file_path")).alias("files"))
-    # One row per calendar day at most, so the list stays small.
-    return sorted(r["day"] for r in per_day.where(F.col("files") > 1).select("day").collect())
-
-
-def compact(spark: SparkSession, path: str, staging: str) -> list:
-    """Merge each fragmented day into one row per key and few files; returns the days rewritten.
-
-    Only days stored in several files are read (partition pruning) and merged.
-    The merged rows are staged first, then swapped in per day by a dynamic
-    partition overwrite; running it again finds nothing to do.
-    """
-    days = days_to_compact(spark, path)
-    if not days:
-        return []
-    stored = spark.read.schema(stored_cube_schema()).parquet(path).where(F.col("day").isin(*days))
-    unique = stored.dropDuplicates([BATCH_COLUMN] + CUBE_KEY)
-    merged = merge_rollups(unique).withColumn(BATCH_COLUMN, F.lit(COMPACTED_BATCH).cast("long"))
-    merged.write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.schema(stored_cube_schema()).parquet(staging)
-    replace_days(spark, path, staged, [], stored_cube_schema())
+    through = newest_part(spark, path)
+    rows = read_parts(spark, path).where(F.col(PART) <= through)
+    several = rows.groupBy("day").agg(F.countDistinct(PART).alias("parts")).where("parts > 1")
+    # One row per calendar day at most.
+    days = sorted(r["day"] for r in several.select("day").collect())
+    if days:
+        merged = merge_rollups(rows.where(F.col("day").isin(*days)))
+        replace_days(spark, path, merged, spark.createDataFrame([(d,) for d in days], "day date"), through)
     return days
 
 
-def reindex(spark: SparkSession, path: str, fresh: DataFrame, start: str, end: str, staging: str) -> None:
-    """Rewrite [start, end) of a stored cube from `fresh` rows, leaving other days untouched.
+def reindex(spark: SparkSession, path: str, fresh: DataFrame, start: str, end: str) -> None:
+    """Rewrite the whole UTC days from `start` up to `end` from `fresh` rows, leaving other days untouched.
 
-    The interval must cover whole UTC days. Rewritten days are staged, then
-    swapped in per day; days of the interval that had rows but receive none are
-    cleared.
+    Days of the interval that receive no rows become empty.
     """
-    interval = fresh.where(day_range_filter(start, end)).where(
-        (F.col("__time") >= _instant(start)) & (F.col("__time") < _instant(end))
-    )
-    interval.select(*CUBE_COLUMNS).write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.schema(CUBE_SCHEMA).parquet(staging)
-    current = spark.read.schema(CUBE_SCHEMA).parquet(path)
-    in_range = F.col("day") >= utc_date(_instant(start))
-    in_range = in_range & (F.col("day") < utc_date(_instant(end)))
-    # Days are bounded by the interval's length, so this list stays small.
-    emptied = (
-        current.where(in_range).select("day").distinct()
-        .join(staged.select("day").distinct(), "day", "left_anti")
-        .collect()
-    )
-    replace_days(spark, path, staged, sorted(r["day"] for r in emptied))
-
-
-def _instant(text: str):
-    from turnstile.functions.rules import utc_instant
-
-    return utc_instant(text)
+    if start >= end:
+        raise ValueError("the interval to rewrite is empty")
+    first, behind = utc_date(utc_instant(start)), utc_date(utc_instant(end))
+    days = spark.range(1).select(F.explode(F.sequence(first, F.date_sub(behind, 1))).alias("day"))
+    replace_days(spark, path, time_range(fresh, start, end), days, newest_part(spark, path))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.schemas import (
-    CORRUPT_FIELD,
     KEY_SCHEMA,
     LEDGER_FIELDS,
     LEDGER_ROW,
@@ -31,12 +30,19 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_ID)
 
 
-def parse_envelope(value: Column, row_schema, with_source: bool = False, with_corrupt: bool = False) -> Column:
-    """The message value (bytes) parsed against the envelope of one row schema."""
-    options = {"columnNameOfCorruptRecord": CORRUPT_FIELD} if with_corrupt else {}
-    return F.from_json(
-        value.cast("string"), envelope_schema(row_schema, with_source=with_source, with_corrupt=with_corrupt), options
-    )
+def is_json(value: Column) -> Column:
+    """Whether bytes are one JSON value in UTF-8 and nothing else.
+
+    The parser stops at the end of the first value. As the only element of an
+    array, the value must be followed by the closing bracket.
+    """
+    elements = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), "array<string>")
+    return F.coalesce(F.is_valid_utf8(value) & (F.size(elements) == 1), F.lit(False))
+
+
+def parse_envelope(value: Column, row_schema, with_source: bool = False) -> Column:
+    """The message value (bytes) parsed against the envelope of one row schema; NULL if it isn't JSON."""
+    return F.from_json(F.when(is_json(value), value.cast("string")), envelope_schema(row_schema, with_source=with_source))
 
 
 def row_image(envelope: Column) -> Column:

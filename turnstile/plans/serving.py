@@ -152,6 +152,26 @@ def year_over_year_sales(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("month", "item_category_name", "sales", "prev_year_sales", growth.alias("growth"))
 
 
+def trend_by_time_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by hour, week and quarter beside the same hour a week ago, week 52 weeks ago and quarter a year ago.
+
+    Leaves out cube rows of more than 5,000 either way, goods in transit, in
+    return or in the yard, and items without a category.
+    """
+    filters = [
+        A.Filter("total_sales_turnover", "between", (-5000.0, 5000.0)),
+        A.Filter("location_code", "not in", ("TRANSIT", "RETURNS", "YARD")),
+        A.Filter("item_category_code_from_item", "is not null"),
+    ]
+    cube, trends = A.dashboard_filter(_cube(spark, folder), filters), []
+    for grain, unit, back in (("hour", "DAY", 7), ("week", "WEEK", 52), ("quarter", "QUARTER", 4)):
+        start = A.period(grain).cast("timestamp")
+        series = A.semantic_metrics(cube, {"period_start": start}, {"sales": A.sales(), "events": A.events()})
+        trend = A.time_compare(series, "period_start", [], "sales", back, "earlier_", unit)
+        trends.append(trend.select(F.lit(grain).alias("grain"), "period_start", "sales", "events", "earlier_sales"))
+    return trends[0].unionByName(trends[1]).unionByName(trends[2])
+
+
 def rolling_sales_30d(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 30-calendar-day net sales for each day with activity."""
     daily = A.semantic_metrics(_cube(spark, folder), {"day": "day"}, {"sales": A.sales()})

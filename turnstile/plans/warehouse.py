@@ -24,6 +24,7 @@ from turnstile.operators import cube as cube_ops
 from turnstile.operators.dimensions import DimensionTables, dimension_state
 from turnstile.operators.envelope import decode_ledger
 from turnstile.operators.turnover import enrich, ledger_transactions
+from turnstile.sources.folders import signature
 from turnstile.sources.topics import read_topic_files
 
 _LOCK = threading.RLock()
@@ -34,15 +35,8 @@ def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
-def _signature(folder: str, tables: tuple[str, ...]) -> str:
-    parts = [os.path.abspath(folder)]
-    for t in tables:
-        p = table_path(folder, t)
-        try:
-            st = os.stat(p)
-            parts.append(f"{t}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(f"{t}:?")
+def _signature(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    parts = [folder.rstrip("/"), *(signature(spark, table_path(folder, t)) for t in tables)]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -64,7 +58,7 @@ class Warehouse:
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        key = (spark.sparkContext.applicationId, _signature(folder, cls.SOURCES))
+        key = (spark.sparkContext.applicationId, _signature(spark, folder, cls.SOURCES))
         with _LOCK:
             wh = _REGISTRY.get(key)
             if wh is None:

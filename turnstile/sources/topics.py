@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.schemas import TOPIC_SCHEMA
+from turnstile.sources.folders import write_once
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,9 +61,9 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
 def write_topic_files(df: DataFrame, path: str, topic: str, batch_id: int | None = None) -> None:
     """Append messages to a file-backed topic.
 
-    Each micro-batch goes to its own `batch_id=N` folder, written in overwrite
-    mode, so a batch that is replayed after a failure replaces its own earlier
-    output instead of duplicating it. Earlier batches are never rewritten.
+    Each micro-batch goes to its own `batch_id=N` folder, which appears when it
+    is complete and is never written again, so a batch that is replayed after a
+    failure isn't duplicated.
     """
     require_topic(topic, "topic")
     out = df.select(
@@ -70,8 +71,10 @@ def write_topic_files(df: DataFrame, path: str, topic: str, batch_id: int | None
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
     )
-    target = path if batch_id is None else f"{path}/batch_id={batch_id}"
-    out.write.mode("overwrite" if batch_id is not None else "append").parquet(target)
+    if batch_id is None:
+        out.write.mode("append").parquet(path)
+    else:
+        write_once(out, f"{path}/batch_id={batch_id}")
 
 
 def read_topic_output(spark: SparkSession, path: str) -> DataFrame:
