@@ -182,7 +182,7 @@ def train(examples: list[tuple[str, list[Span]]], rounds: int = 300) -> Field:
 def labelled_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and those that the field adds."""
     known = pattern_spans(text)
-    more = candidate_spans(text, known) if known else []
+    more = candidate_spans(text, known)
     if not more:
         return known, []
     spans = sorted(known + more)
