@@ -20,8 +20,14 @@ from turnstile.llm.packing import pack_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the network knows; texts that are null or have no letters go."""
-    found = identify(docs.select("text", F.struct("*").alias("row")), fit(docs.select("text", "lang")))
+    """Documents in a language that the network knows; texts that are null or have no letters go.
+
+    If no document has both a language and letters, there is no network, and all texts with letters stay.
+    """
+    net = fit(docs.select("text", "lang"))
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs.select("text", F.struct("*").alias("row")), net)
     return found.where("lang_pred <> 'und'").select("row.*")
 
 
