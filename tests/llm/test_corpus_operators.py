@@ -99,6 +99,15 @@ def test_repeated_lines(spark):
     assert left == {1: rows[0][1], 2: "short\nsomething else that nobody has said before", 4: None}
 
 
+def test_long_lines_allow_more_edits(spark):
+    """One word in ten may change: seven new words around sixty are too many, and so is any in a short line."""
+    words = [f"word{i}" for i in range(60)]
+    around = ["with", "some", "words", "before", *words, "and", "some", "after"]
+    lines = [words, [*words[:30], "replacement", *words[31:]], around, words[:-5], words[:20], [*words[:10], "replacement", *words[11:20]]]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], DOCS)
+    assert {r["doc_id"] for r in repeated_lines(docs).collect()} == {1, 3}
+
+
 def test_near_duplicate_vectors(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [1.0, 0.0], 1), (4, [1.0, 0.0], 2), (5, [0.0, 0.0], 1), (6, None, 1), (7, [1.0, 0.0], None)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")

@@ -1,10 +1,15 @@
 """Finds lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
-Only built-in functions run on the rows. Each distinct line is cut into one
-segment more than the edits allowed, so that one segment survives any such edits.
-Hashes of the segments are joined with hashes of those substrings of other lines
-that can be such a segment, and the pairs found are compared as a whole by a
-bit-parallel edit distance within a band around the diagonal.
+Only built-in functions run on the rows. Short lines may differ by a fixed number
+of characters. Each distinct one is cut into one segment more than the edits
+allowed, so that one segment survives any such edits. Hashes of the segments are
+joined with hashes of those substrings of other lines that can be such a segment,
+and the pairs found are compared as a whole by a bit-parallel edit distance within
+a band around the diagonal.
+
+Long lines may differ by a share of their words. An edited word changes no more
+runs of `RUN` words than it is part of. So if each line is known by its smallest
+run hashes, one more than the edits can change, then similar lines share one.
 """
 
 from __future__ import annotations
@@ -17,6 +22,12 @@ from turnstile.llm.components import stored
 #: Characters from which on a line counts; shorter ones repeat by chance and always stay.
 LEAST_CHARS = 32
 
+#: Words from which on a line is long, and words of a long line for each word that may be inserted, deleted or replaced.
+LONG_WORDS, WORDS_PER_EDIT = 40, 10
+
+#: Words in a run.
+RUN = 4
+
 #: Letters whose numbers are compared before the lines are. One edit changes these numbers by 2 in sum at most.
 COUNTED_LETTERS = "enathiorsu"
 
@@ -112,20 +123,48 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(end) <= edits) & (F.getbit(state, diagonal) == 1)
 
 
+def word_edits(words: Column) -> Column:
+    """Word edits that a line of so many words allows."""
+    return F.floor(words / WORDS_PER_EDIT).cast("int")
+
+
+def run_keys(line: Column) -> Column:
+    """The smallest hashes of the line's runs of words, one more than its word edits can change."""
+
+    def smallest(words: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(words) - (RUN - 1)), lambda at: F.xxhash64(*[F.get(words, at + (i - 1)) for i in range(RUN)]))
+        return F.slice(F.sort_array(F.array_distinct(runs)), 1, word_edits(F.size(words)) * RUN + 1)
+
+    # The outer array binds the words, so that they are split once and not for each run.
+    return F.transform(F.array(F.split(line, " ")), smallest)[0]
+
+
+def within_word_edits(a: Column, b: Column) -> Column:
+    """Whether two lines are no more word edits apart than the shorter one allows.
+
+    Each word becomes one character, by its place among the words of both lines,
+    so that the edit distance of strings counts words.
+    """
+
+    def coded(words: Column, among: Column) -> Column:
+        places = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(among, word) + 0x10000), 8, "0"))
+        return F.decode(F.unhex(F.array_join(places, "")), "UTF-32")
+
+    both = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
+    # The outer arrays bind the words, so that they are split and gathered once and not for each word.
+    known = F.transform(F.array(both), lambda x: F.struct(x["a"].alias("a"), x["b"].alias("b"), F.array_union(x["a"], x["b"]).alias("all")))
+    texts = F.transform(known, lambda x: F.struct(coded(x["a"], x["all"]).alias("a"), coded(x["b"], x["all"]).alias("b")))
+    near = F.transform(texts, lambda x: F.levenshtein(x["a"], x["b"]) <= word_edits(F.least(F.char_length(x["a"]), F.char_length(x["b"]))))
+    return near[0]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     each = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line")).withColumn("size", F.char_length("line"))
     return each.where(F.col("size") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
-def similar_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of different distinct lines at most `edits` apart."""
-    own = ["line_id", "size", "letters"]
-    index = distinct.select(F.explode("segments").alias("key"), *[F.col(c).alias(f"{c}_a") for c in own])
-    probe = distinct.select(F.explode("probes").alias("key"), *[F.col(c).alias(f"{c}_b") for c in own])
-    # Lines of one length would meet twice.
-    near = (F.col("size_a") < F.col("size_b")) | (F.col("line_id_a") < F.col("line_id_b"))
-    near &= (letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits)
-    pairs = stored(index.join(probe, "key").where(near).select(F.col("line_id_a").alias("a"), F.col("line_id_b").alias("b")).distinct(), "line-pairs")
+def _with_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the texts line_a and line_b to pairs (a, b) of line hashes."""
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
@@ -133,12 +172,50 @@ def similar_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")), side)
     # Few tasks would do, going by bytes; but each pair takes some work.
-    within = within_edits(F.col("line_a"), F.col("line_b"), edits)
-    return pairs.repartition("a", "b").where(within).select("a", "b")
+    return pairs.repartition("a", "b")
+
+
+def repeats_by_characters(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+    """Hashes of the short lines that are at most `edits` characters from an earlier one."""
+    own = ["line_id", "place", "size", "letters"]
+    index = distinct.select(F.explode("segments").alias("key"), *[F.col(c).alias(f"{c}_a") for c in own])
+    probe = distinct.select(F.explode("probes").alias("key"), *[F.col(c).alias(f"{c}_b") for c in own])
+    # Lines of one length would meet twice.
+    near = (F.col("size_a") < F.col("size_b")) | (F.col("line_id_a") < F.col("line_id_b"))
+    near &= (letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits)
+    later = F.when(F.col("place_a") < F.col("place_b"), F.col("line_id_b")).otherwise(F.col("line_id_a"))
+    pairs = stored(index.join(probe, "key").where(near).select(F.col("line_id_a").alias("a"), F.col("line_id_b").alias("b"), later.alias("later")).distinct(), "line-pairs")
+    return _with_texts(docs, pairs).where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select(F.col("later").alias("line_id"))
+
+
+def repeats_by_words(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Hashes of the long lines that are within the allowed word edits of an earlier one.
+
+    Each line is first compared with one line only, of those that are the earliest
+    with one of its keys the one with most of them. That settles nearly all lines
+    of a large group of similar ones, so that only the others meet all earlier
+    lines with a key of theirs.
+    """
+    keys = distinct.select(F.explode("runs").alias("key"), "line_id", "place", "words")
+    firsts = keys.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    shared = stored(keys.join(firsts.drop("lines"), "key"), "line-runs")
+    later = shared.where("place > first.place")
+    counts = later.groupBy(F.col("line_id").alias("b"), F.col("first.line_id").alias("a")).count()
+    guesses = stored(counts.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), "line-pairs")
+    same = within_word_edits(F.col("line_a"), F.col("line_b"))
+    settled = stored(_with_texts(docs, guesses).where(same).select(F.col("b").alias("line_id")), "line-repeats")
+    others = later.join(settled, "line_id", "left_anti").select("key", F.col("line_id").alias("b"), F.col("place").alias("place_b"), F.col("words").alias("words_b"))
+    near = (F.col("place") < F.col("place_b")) & (F.abs(F.col("words") - F.col("words_b")) <= word_edits(F.least("words", "words_b")))
+    pairs = stored(others.join(shared, "key").where(near).select(F.col("line_id").alias("a"), "b").distinct(), "line-pairs")
+    return settled.union(_with_texts(docs, pairs).where(same).select("b"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
-    """Lines of documents (doc_id, text) that repeat an earlier line, or one at most `edits` character edits away.
+    """Lines of documents (doc_id, text) that repeat an earlier line, exactly or nearly.
+
+    Nearly means at most `edits` character edits away or, if both lines have
+    `LONG_WORDS` words or more, one word edit for each `WORDS_PER_EDIT` words of the
+    shorter one. Words are what stands between spaces.
 
     Returns doc_id and `repeated`, the numbers (from 0) of such lines, for the
     documents that have any. Earlier means a smaller doc_id, then a smaller line
@@ -147,21 +224,24 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "nth")
-    line, size = F.col("line"), F.col("size")
+    line, size, words = F.col("line"), F.col("size"), F.size(F.split("line", " "))
+    # An edited character changes two words at most, so between long lines the word edits cover the character edits.
+    long = max(LONG_WORDS, 2 * edits * WORDS_PER_EDIT)
+    short = words < long + edits
     keyed = lines.select(
         "line_id",
         place.alias("place"),
         "size",
         letter_counts(line).alias("letters"),
-        segment_keys(line, size, edits).alias("segments"),
-        probe_keys(line, size, edits).alias("probes"),
+        F.when(short, segment_keys(line, size, edits)).alias("segments"),
+        F.when(short, probe_keys(line, size, edits)).alias("probes"),
+        words.alias("words"),
+        F.when(words >= long, run_keys(line)).alias("runs"),
     )
-    one = [F.first(c).alias(c) for c in ("size", "letters", "segments", "probes")]
+    one = [F.first(c).alias(c) for c in ("size", "letters", "segments", "probes", "words", "runs")]
     distinct = stored(keyed.groupBy("line_id").agg(F.min("place").alias("place"), *one), "distinct-lines")
     first = distinct.select("line_id", "place")
-    links = stored(similar_lines(docs, distinct, edits), "line-links")
-    links = links.union(links.select("b", "a")).toDF("line_id", "other")
-    earlier = links.join(first, "line_id").join(first.toDF("other", "other_place"), "other").where("other_place < place").select("line_id").distinct()
+    earlier = stored(repeats_by_characters(docs, distinct, edits).union(repeats_by_words(docs, distinct)).distinct(), "line-repeats")
     kept = first.join(earlier, "line_id", "left_anti")
     occurrences = lines.select("line_id", place.alias("place"))
     repeated = occurrences.join(kept.toDF("line_id", "first"), "line_id", "left").where("first is null or first <> place")

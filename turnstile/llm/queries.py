@@ -60,7 +60,7 @@ def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document the lines that repeat an earlier line of the corpus, or one at most two edits away."""
+    """Per document the lines that repeat an earlier line of the corpus, exactly or but for a few edits."""
     docs = table(spark, folder, "documents")
     repeated = line_dedup.repeated_lines(docs, edits=2).withColumnRenamed("doc_id", "id")
     lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
