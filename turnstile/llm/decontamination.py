@@ -178,6 +178,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any benchmark passage; ids must be unique and not null to be told apart."""
-    hit = benchmark_passages(docs, benchmark, window).where(F.size("passages") > 0).select("doc_id")
+    """The documents without benchmark passages of `window` words or more; ids must be unique and not null to be told apart.
+
+    Items of fewer words, such as a mere "yes", occur in clean documents too.
+    """
+    long = F.exists("passages", lambda x: x["end"] - x["first"] >= window)
+    hit = benchmark_passages(docs, benchmark, window).where(long).select("doc_id")
     return docs.join(hit, "doc_id", "left_anti")
