@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.components import stored
 
-#: Characters from which on a line counts; shorter ones repeat by chance and always stay.
+#: Characters from which on a line is compared with similar ones; shorter ones are similar by chance, and only repeat equal lines.
 LEAST_CHARS = 32
 
 #: Words from which on a line is long, and words of a long line for each word that may be inserted, deleted or replaced.
@@ -160,7 +160,7 @@ def within_word_edits(a: Column, b: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     each = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line")).withColumn("size", F.char_length("line"))
-    return each.where(F.col("size") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("line"))
+    return each.where(F.col("size") > 0).withColumn("line_id", F.xxhash64("line"))
 
 
 def _with_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -219,15 +219,15 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
 
     Returns doc_id and `repeated`, the numbers (from 0) of such lines, for the
     documents that have any. Earlier means a smaller doc_id, then a smaller line
-    number. Lines of fewer than `LEAST_CHARS` characters never count. Null and
-    empty texts have no lines. Rows with the same doc_id count as one document.
+    number. Lines of fewer than `LEAST_CHARS` characters only repeat equal ones,
+    and empty lines never count. Null and empty texts have no lines. Rows with the same doc_id count as one document.
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "nth")
     line, size, words = F.col("line"), F.col("size"), F.size(F.split("line", " "))
     # An edited character changes two words at most, so between long lines the word edits cover the character edits.
     long = max(LONG_WORDS, 2 * edits * WORDS_PER_EDIT)
-    short = words < long + edits
+    short = (size >= LEAST_CHARS) & (words < long + edits)
     keyed = lines.select(
         "line_id",
         place.alias("place"),
@@ -249,10 +249,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
-    """The documents without their repeated lines; those that lose all their lines go."""
+    """The documents without their repeated lines; those left without any but empty lines go."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     joined = rows.join(repeated_lines(docs, edits), "doc_id", "left")
     left = F.filter(F.split("text", "\n"), lambda line, nth: ~F.array_contains("repeated", nth))
-    text = F.when(F.col("repeated").isNull(), F.col("text")).when(F.size(left) > 0, F.array_join(left, "\n"))
+    text = F.when(F.col("repeated").isNull(), F.col("text")).when(F.exists(left, lambda line: line != ""), F.array_join(left, "\n"))
     changed = joined.select("row", "repeated", text.alias("text")).where("repeated is null or text is not null")
     return changed.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
