@@ -122,19 +122,19 @@ def fit(labelled: DataFrame, texts_per_language: int = FIT_TEXTS) -> ByteNetwork
     """Train on one window each of about `texts_per_language` texts (text, lang) per language; None without any.
 
     Rows and windows are chosen by a hash of the text, so the same table gives
-    the same network however it is partitioned. Rows without text or language are
+    the same network however it is partitioned. Repeated rows count once. Rows without text or language are
     left out.
     """
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    key = F.xxhash64("text", "lang")
+    counts = rows.select("lang", key.alias("key")).distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     if not counts:
         return None
     parts = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, texts_per_language / row["count"]))])
-    key = F.xxhash64("text", "lang")
     start = F.pmod(F.shiftright(key, 20), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)
     chosen = rows.where(F.pmod(key, F.lit(1 << 20)) < parts[F.col("lang")] * (1 << 20))
     piece = F.substring("text", start.cast("int") + 1, F.lit(WINDOW))
-    sample = chosen.select("lang", piece.alias("text"), key.alias("key")).orderBy("key", "lang").collect()
+    sample = chosen.select("lang", piece.alias("text"), key.alias("key")).dropDuplicates(["key"]).orderBy("key").collect()
     return train([row["text"].encode() for row in sample], [row["lang"] for row in sample])
 
 
