@@ -19,9 +19,6 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 
-#: Languages that are told apart at most, the most frequent ones.
-MOST_LANGUAGES = 200
-
 
 def _convolve(tables: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
     """Filter responses (window, position, filter); each filter sums a weight for the byte at each of its places."""
@@ -127,7 +124,7 @@ def fit(labelled: DataFrame, texts_per_language: int = FIT_TEXTS) -> ByteNetwork
     """
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text")
     key = F.xxhash64("text", "lang")
-    counts = rows.select("lang", key.alias("key")).distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = rows.select("lang", key.alias("key")).distinct().groupBy("lang").count().collect()
     if not counts:
         return None
     parts = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, texts_per_language / row["count"]))])
