@@ -20,9 +20,11 @@ from turnstile.llm.packing import pack_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the network knows; texts that are null or have no letters go.
+    """Documents whose texts have letters; only texts that are null or have no letters go.
 
-    If no document has both a language and letters, there is no network, and all texts with letters stay.
+    The network gives every text with letters one of the languages it knows, however
+    unsure it is, so texts in other languages stay too. If no document has both a
+    language and letters, there is no network, and all texts with letters stay.
     """
     net = fit(docs.select("text", "lang"))
     if net is None:
