@@ -17,6 +17,7 @@ from turnstile.llm import (
     jaccard_join,
     language_id,
     line_dedup,
+    merkle,
     packing,
     personal_data,
     token_counts,
@@ -88,3 +89,24 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity.score(docs, toxicity.fit(docs, table(spark, folder, "labels"), categories), categories)
     chances = [F.col(c).alias(f"{c}_chance") for c in categories]
     return found.select("doc_id", *chances, (F.col("toxic") >= 0.5).alias("toxic"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the dataset's Merkle manifest, with a check of its proof.
+
+    To show that the proofs notice changes, a fifth of the documents is checked
+    with a text whose capital letters A to Z became small.
+    """
+    docs = table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    digests = docs.select(
+        "doc_id",
+        "source",
+        merkle.row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(altered, merkle.row_digest(*fields, F.translate("text", capitals, capitals.lower()))).alias("changed"),
+    ).withColumn("claimed", F.coalesce("changed", "leaf"))
+    proofs = merkle.build_manifest(digests.drop("changed"), "source", ["doc_id"], "leaf").proofs("claimed")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return proofs.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", verified)
