@@ -20,6 +20,7 @@ from turnstile.llm import (
     merkle,
     packing,
     personal_data,
+    quality_rules,
     token_counts,
     toxicity,
 )
@@ -110,3 +111,16 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     proofs = merkle.build_manifest(digests.drop("changed"), "source", ["doc_id"], "leaf").proofs("claimed")
     verified = (F.col("folded_root") == F.col("root")).alias("verified")
     return proofs.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", verified)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts on each document's text, and whether it is worth keeping.
+
+    Texts of fewer than 50 words, or with more than half of their words in repeated
+    runs, fail at once; the others fail by the rules with certified cutoffs.
+    """
+    good = table(spark, folder, "labels").where("quality = 1")
+    judged = quality_rules.judge_documents(table(spark, folder, "documents"), good)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(*counts, failed.alias("base_failed"), (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
