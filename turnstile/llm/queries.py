@@ -19,6 +19,7 @@ from turnstile.llm import (
     line_dedup,
     merkle,
     packing,
+    pair_counts,
     personal_data,
     quality_rules,
     token_counts,
@@ -124,3 +125,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(*counts, failed.alias("base_failed"), (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer go together in each document."""
+    tokenizers = pair_counts.Tokenizers.read(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    return pair_counts.align_documents(table(spark, folder, "documents").select("doc_id", "text"), tokenizers)
