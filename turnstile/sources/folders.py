@@ -46,3 +46,28 @@ def write_once(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if not files.rename(_locate(spark, hidden)[1], place):
         raise OSError(f"{hidden} could not be renamed to {path}")
     return True
+
+
+def write_text(spark: SparkSession, folder: str, version: int, text: str) -> None:
+    """Store a small text as a numbered file that appears when it is complete; a number can be used once."""
+    files, place = _locate(spark, f"{folder}/{version}.txt")
+    _, hidden = _locate(spark, f"{folder}/.{version}-{uuid.uuid4().hex}")
+    out = files.create(hidden)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if files.exists(place) or not files.rename(hidden, place):
+        raise OSError(f"{folder} has a version {version} already")
+
+
+def newest_text(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The highest numbered text of a folder and its number; 0 and None if there is none."""
+    files, place = _locate(spark, folder)
+    names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+    versions = [int(n[:-4]) for n in names if n.endswith(".txt") and not n.startswith(".")]
+    if not versions:
+        return 0, None
+    stream = files.open(_locate(spark, f"{folder}/{max(versions)}.txt")[1])
+    try:
+        return max(versions), bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
