@@ -61,3 +61,23 @@ def histogram(df: DataFrame, value: str, lo: float, hi: float, buckets: int) ->
     lo_col = F.when(F.col("bucket") == 0, F.lit(None)).otherwise(F.lit(lo) + (F.col("bucket") - 1) * F.lit(width))
     hi_col = F.when(F.col("bucket") == buckets + 1, F.lit(None)).otherwise(F.lit(lo) + F.col("bucket") * F.lit(width))
     return counts.select("bucket", lo_col.cast("double").alias("lo"), hi_col.cast("double").alias("hi"), "events")
+
+
+#: Size of the stored quantile summaries: ranks are off by about 0.2 %, and a summary has at most some 50 KB.
+SUMMARY_SIZE = 2000
+
+
+def quantile_summaries(values: DataFrame, period: str, value: str) -> DataFrame:
+    """One mergeable summary of the values of each period."""
+    return values.groupBy(period).agg(F.kll_sketch_agg_double(value, F.lit(SUMMARY_SIZE)).alias("summary"))
+
+
+def merge_summaries(summaries: DataFrame, period: Column) -> DataFrame:
+    """Summaries of longer periods, from those of shorter ones alone. Any order and nesting of merges will do."""
+    return summaries.groupBy(period.alias("period")).agg(F.kll_merge_agg_double("summary", F.lit(SUMMARY_SIZE)).alias("summary"))
+
+
+def summary_quantiles(quantiles: dict[str, float]) -> list[Column]:
+    """The number of values in a summary, and some of their quantiles, each a value that occurred."""
+    found = [F.kll_sketch_get_quantile_double("summary", F.lit(q)).alias(n) for n, q in quantiles.items()]
+    return [F.kll_sketch_get_n_double("summary").alias("lines"), *found]
