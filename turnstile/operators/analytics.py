@@ -143,8 +143,12 @@ def role_filtered(
     has a rule whose dimension value equals the row's. Evaluated as joins: the
     cube is first reduced to the referenced dimensions, each reduced row is
     paired with the rules it satisfies, and a role sees the row when it matched
-    all of the role's groups. `dims` lists the dimensions rules refer to.
+    all of the role's groups. `dims` lists the dimensions rules refer to; without
+    any, no role sees a row.
     """
+    if not dims:
+        seen = cube.where(F.lit(False)).withColumn("role_name", F.lit(None).cast("string"))
+        return seen.groupBy("role_name", *by).agg(*[m.alias(n) for n, m in metrics.items()])
     keys = list(dict.fromkeys(by + dims))
     # Metric inputs summed per reduced row; metrics are re-applied after the visibility test.
     reduced = cube.groupBy(*keys).agg(
