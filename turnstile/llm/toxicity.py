@@ -23,6 +23,9 @@ LEAST_DOCUMENTS, LEAST_SURPRISE = 4, 4.0
 
 FOLDS = 5
 
+#: Rows that are turned into floating-point numbers at a time.
+SLICE = 1_000
+
 #: Bytes of a word's beginning that count as features of their own, so that inflected forms are known by their stem.
 STEMS = (4, 5, 6)
 
@@ -37,15 +40,24 @@ def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(each, 1).ravel().view(np.int64), found.rows * len(ends)
 
 
-def logistic_regression(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
-    """Weights, the last one for the constant, by Newton's method with a ridge penalty."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
+def logistic_regression(features: np.ndarray, earlier: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
+    """Weights of both tables' columns, the last one for the constant, by Newton's method with a ridge penalty.
+
+    Gradient and curvature are added up over slices of the rows, so the small-integer
+    `features` are never copied whole.
+    """
+    size = features.shape[1] + earlier.shape[1] + 1
+    weights, ridge = np.zeros(size) if start is None else start, np.full(size, penalty)
     ridge[-1] = 1e-3
     for _ in range(rounds):
-        p = chance(x @ weights)
-        gradient = x.T @ (p - y) + ridge * weights
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
+        gradient, curvature = ridge * weights, np.diag(ridge)
+        for at in range(0, len(y), SLICE):
+            part = slice(at, at + SLICE)
+            x = np.column_stack([features[part], earlier[part], np.ones(len(y[part]))])
+            p = chance(x @ weights)
+            gradient += x.T @ (p - y[part])
+            x *= np.sqrt(p * (1 - p))[:, None]
+            curvature += x.T @ x
         step = np.linalg.solve(curvature, gradient)
         weights = weights - step
         if np.abs(step).max() < 1e-6:
@@ -66,7 +78,7 @@ class Chain(NamedTuple):
 
     def features(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Which words of the vocabulary each row has."""
-        found = np.zeros((len(rows) - 1, len(self.vocabulary)))
+        found = np.zeros((len(rows) - 1, len(self.vocabulary)), np.uint8)
         if len(self.vocabulary):
             at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
             known = np.flatnonzero(self.vocabulary[at] == hashes)
@@ -86,12 +98,12 @@ def train_chain(categories: list[str], vocabulary: np.ndarray, features: np.ndar
     """Fit the models in order. Each learns from out-of-fold chances of the earlier categories, as uncertain as those it will meet."""
     fold, earlier, models = np.arange(len(features)) % FOLDS, np.zeros((len(features), 0)), []
     for category in range(len(categories)):
-        x, y = np.column_stack([features, earlier]), labels[:, category]
-        models.append(logistic_regression(x, y))
-        own = np.zeros(len(features))
+        y, own = labels[:, category], np.zeros(len(features))
+        models.append(logistic_regression(features, earlier, y))
         for k in range(FOLDS):
-            part = logistic_regression(x[fold != k], y[fold != k])
-            own[fold == k] = chance(x[fold == k] @ part[:-1] + part[-1])
+            rest, out = fold != k, fold == k
+            part = logistic_regression(features[rest], earlier[rest], y[rest], start=models[-1])
+            own[out] = chance(np.column_stack([features[out], earlier[out]]) @ part[:-1] + part[-1])
         earlier = np.column_stack([earlier, own])
     return Chain(categories, vocabulary, models)
 
@@ -100,9 +112,10 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain | No
     """Train on documents (doc_id, text) with labels (doc_id and a 0/1 column per category); None without any.
 
     About `FIT_DOCUMENTS` labelled documents are chosen by a hash of their id.
-    Labels with nulls and documents without text are left out.
+    Labels with nulls and documents without text are left out. Of several labels of
+    one document the highest counts, for each category.
     """
-    known = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
+    known = labels.dropna(subset=["doc_id", *categories]).groupBy("doc_id").agg(*[F.max(c).cast("int").alias(c) for c in categories])
     part = min(1.0, FIT_DOCUMENTS / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part * (1 << 20))
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -133,7 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain | No
     vocabulary = np.array(sorted(telling), np.int64)
     kept = F.array_intersect("words", F.lit(vocabulary.tolist()).cast("array<long>"))
     fitted = sample.select(*categories, kept.alias("words")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    features = np.zeros((len(fitted), len(vocabulary)))
+    features = np.zeros((len(fitted), len(vocabulary)), np.uint8)
     for row, own in zip(features, fitted):
         row[np.searchsorted(vocabulary, own["words"])] = 1
     return train_chain(categories, vocabulary, features, np.array([list(row)[:-1] for row in fitted], float))
