@@ -19,6 +19,9 @@ FIT_VECTORS = 20_000
 #: Vectors per cell aimed at, the most cells, and vectors of a group that one task compares with each other.
 CELL_VECTORS, MOST_CELLS, BLOCK_VECTORS = 1024, 1024, 1024
 
+#: How far a partner may lie towards another cell, in standard deviations of a difference of random direction.
+SPREAD = 3.0
+
 
 def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     """Unit centroids of unit vectors; the start is spread over the vectors in their given order."""
@@ -33,16 +36,17 @@ def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 10) -> np.ndar
 
 
 def cell_memberships(units: np.ndarray, centroids: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vector, cell, and whether it is the vector's own, for each cell in which a partner may be at home.
+    """Vector, cell, and whether it is the vector's own, for each cell in which a partner is likely to be at home.
 
     Unit vectors of that cosine are at most r = sqrt(2 - 2 cosine) apart. If a
     partner of x is nearer to centroid c than to x's own centroid o, then
-    x.c >= x.o - r |c - o|.
+    x.c >= x.o - s |c - o|, where s is the part of their difference that lies along
+    c - o: r at most, and rarely above `SPREAD` r / sqrt(d) in d dimensions.
     """
     near = units @ centroids.T
     own = near.argmax(1)
     apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
-    reach = math.sqrt(2 - 2 * cosine)
+    reach = math.sqrt(2 - 2 * cosine) * min(1, SPREAD / math.sqrt(units.shape[1]))
     vector, cell = np.nonzero(near >= near[np.arange(len(units)), own][:, None] - reach * apart[own] - 1e-9)
     return vector, cell, own[vector] == cell
 
@@ -73,8 +77,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     zero or holds null or non-finite numbers, has no links. Repeated rows are
     linked copies. Vectors of different lengths aren't compared.
 
-    Identical vectors are compared once. No link is missed: a vector also visits
-    each other cell where a partner may lie. Large cells are compared in blocks,
+    Identical vectors are compared once. A vector also visits other cells where a
+    partner is likely to lie, so few links are missed, and none in up to nine
+    dimensions. Large cells are compared in blocks,
     and a task returns a count per vector and edges of a forest, not all links.
     """
     good = F.col("label").isNotNull() & (F.size("embedding") > 0)
