@@ -12,9 +12,11 @@ worker, and the pieces' tokens put together are those of the text.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +25,11 @@ import pyarrow.compute as pc
 
 from turnstile.llm.text_bytes import BLOCK_BYTES, Block, blocks, span_hashes
 
-#: Distinct pieces that a worker remembers before it starts afresh; about 60 MB.
-KNOWN_PIECES = 300_000
+#: Distinct pieces that a worker remembers before it drops those met only once; about 80 MB.
+KNOWN_PIECES = 400_000
+
+#: New pieces that are encoded as one text.
+PIECES_AT_ONCE = 500
 
 #: Bytes that may follow a space at a cut: visible ASCII, and the lead byte of the Latin letters À to ÿ.
 _VISIBLE = np.zeros(256, bool)
@@ -53,6 +58,27 @@ def _byte_level() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_pairs(definition: str, spelled: list[bytes]) -> Callable[[str], list[int]] | None:
+    """A faster encoder with the same merges, if the file is plain byte-pair encoding with ids in the order of merges."""
+    from tiktoken import Encoding
+
+    parts = json.loads(definition)
+    level, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    plain = level.get("type") == "ByteLevel" and level.get("use_regex") and not level.get("add_prefix_space")
+    if not plain or model["type"] != "BPE" or parts.get("normalizer") or model.get("ignore_merges"):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    added = {t["id"] for t in parts.get("added_tokens", [])}
+    ranks = {b: i for i, b in enumerate(spelled) if i not in added}
+    if merged != sorted(set(merged)) or len(merged) + 256 != len(ranks):
+        return None
+    return Encoding("merges", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class _Tokens:
     """A tokenizer's token bytes, and the token ids of known pieces. Piece 0 has no tokens."""
 
@@ -60,19 +86,35 @@ class _Tokens:
         self._encode, self._bytes = encode, token_bytes
         self.widths = np.array([len(b) for b in token_bytes], np.int64)
         self.names = pa.array([str(i) for i in range(len(token_bytes))])
-        self.forget()
-
-    def forget(self) -> None:
         self._counts, self._ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
-    def learn(self, pieces: list[bytes], texts: list[str]) -> np.ndarray:
-        """Keep the pieces' ids; returns which pieces the tokens don't spell exactly."""
-        encoded = self._encode(texts)
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for e in encoded for i in e), np.int32, int(counts.sum()))
-        self._counts, self._ids = np.concatenate([self._counts, counts]), np.concatenate([self._ids, ids])
-        spelled = [b"".join([self._bytes[i] for i in e]) for e in encoded]
-        return np.fromiter((s != p for s, p in zip(spelled, pieces)), bool, len(pieces))
+    def keep(self, slots: np.ndarray) -> None:
+        """Forget all pieces but these, which get the slots from 0 on."""
+        self._counts, self._ids = self._counts[slots], self.of(slots)[0]
+
+    def learn(self, pieces: list[bytes]) -> np.ndarray:
+        """Keep the ids of pieces that may stand in one text; returns which of them the tokens don't spell exactly."""
+        differs = np.zeros(len(pieces), bool)
+        counts, ids = [self._counts], [self._ids]
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[at : at + PIECES_AT_ONCE]
+            text = b"".join(some)
+            found = self._encode(text.decode())
+            if b"".join([self._bytes[i] for i in found]) == text:
+                token_ends = np.cumsum(self.widths[found])
+                last = np.searchsorted(token_ends, np.cumsum([len(p) for p in some]), "right")
+                counts.append(np.diff(last, prepend=0))
+            elif len(some) > 1:
+                counts.append(self._counts[:0])
+                self._counts, self._ids = np.concatenate(counts), np.concatenate(ids)
+                differs[at : at + len(some)] = [self.learn([p])[0] for p in some]
+                counts, ids, found = [self._counts], [self._ids], []
+            else:
+                differs[at] = True
+                counts.append(np.array([len(found)]))
+            ids.append(np.array(found, np.int32))
+        self._counts, self._ids = np.concatenate(counts), np.concatenate(ids)
+        return differs
 
     def of(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces in a row, and how many come before each piece."""
@@ -97,14 +139,16 @@ class Aligner:
         level = _byte_level()
         vocabulary = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
         spelled = [bytes(map(level.get, t)) if all(c in level for c in t) else t.encode() for t in vocabulary]
-        self.first = _Tokens(lambda texts: [e.ids for e in first.encode_batch_fast(texts, add_special_tokens=False)], spelled)
+        by_library = lambda text: first.encode(text, add_special_tokens=False).ids
+        self.first = _Tokens(_byte_pairs(definition, spelled) or by_library, spelled)
 
         second = SentencePieceProcessor(model_proto=model)
         pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
         spelled = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.second = _Tokens(lambda texts: second.encode([t[1:] for t in texts], num_threads=1), spelled)
+        self.second = _Tokens(lambda text: second.encode(text[1:]), spelled)
         self._cuts = not any(" " in s.lstrip(b" ").decode(errors="replace") for s in spelled)
-        self._forget()
+        self._slots: dict[int, int] = {}
+        self._differs, self._met = np.zeros(1, bool), np.zeros(1, np.int32)
 
     @property
     def pair_kinds(self) -> int:
@@ -112,10 +156,16 @@ class Aligner:
         return len(self.first.widths) * len(self.second.widths)
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
-        self._differs = np.zeros(1, bool)
-        self.first.forget()
-        self.second.forget()
+        """Drop the pieces met in a single block, or all if the others alone fill half of the memory."""
+        again = self._met > 1
+        again[0] = True
+        kept = np.flatnonzero(again) if again.sum() < KNOWN_PIECES // 2 else np.zeros(1, np.int64)
+        place = np.zeros(len(again), np.int64)
+        place[kept] = np.arange(len(kept))
+        self._slots = {h: int(place[s]) for h, s in self._slots.items() if place[s]}
+        self._differs, self._met = self._differs[kept], np.minimum(self._met[kept], 1)
+        self.first.keep(kept)
+        self.second.keep(kept)
 
     def _starts(self, data: np.ndarray) -> np.ndarray:
         """Whether a piece may start at each byte."""
@@ -139,12 +189,24 @@ class Aligner:
         if new:
             raw, where = data.tobytes(), at[new]
             pieces = [raw[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-            texts = [p.decode() for p in pieces]
             self._slots.update(zip([hashes[i] for i in new], range(len(self._differs), len(self._differs) + len(new))))
-            self._differs = np.concatenate([self._differs, self.first.learn(pieces, texts) | self.second.learn(pieces, texts)])
+            self._differs = np.concatenate([self._differs, self._learn(pieces)])
+            self._met = np.concatenate([self._met, np.zeros(len(new), np.int32)])
         slots = np.fromiter((self._slots[h] for h in hashes), np.int64, len(hashes))
+        self._met[slots] += 1
         return slots[inverse], np.searchsorted(starts, block.offsets)
 
+    def _learn(self, pieces: list[bytes]) -> np.ndarray:
+        """Encode runs of pieces together where a text could be cut between them, and all others alone."""
+        joins = [self._cuts and p[-1] != 0x20 and bool(_VISIBLE[p[1]]) for p in pieces]
+        differs, at = [], 0
+        for joined, run in groupby(joins):
+            some = pieces[at : at + len(list(run))]
+            for part in [some] if joined else [[p] for p in some]:
+                differs.append(self.first.learn(part) | self.second.learn(part))
+            at += len(some)
+        return np.concatenate(differs)
+
     def _links(self, block: Block, with_groups: bool) -> Links:
         slots, rows = self._pieces(block)
         n = len(rows) - 1
