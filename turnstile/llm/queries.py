@@ -39,7 +39,8 @@ def tokenizer(name: str) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.packed_documents(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), SEQUENCE_LENGTH)
+    packed = packing.packed_documents(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), SEQUENCE_LENGTH)
+    return packed.withColumn("length", F.col("length").cast("long"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
