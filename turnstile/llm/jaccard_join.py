@@ -14,8 +14,11 @@ from turnstile.llm.components import connected_components, stored
 from turnstile.llm.parity_sketch import bit_distance, bit_sketch, chunk_signatures, long_lists, set_identity, shingle_sets
 from turnstile.llm.text_bytes import blocks, text_column
 
-#: Members of a signature's group that one task compares with each other.
-BLOCK_MEMBERS = 4096
+#: Members of a signature's group that one task compares with each other: by sketches, and by whole sets.
+BLOCK_MEMBERS, BLOCK_SETS = 4096, 1024
+
+#: What names a block of a signature's group.
+BLOCK_KEYS = ["signature", "low", "high"]
 
 #: Rows of long keys that are sent to all executors at most (about 80 MB); more are joined by a shuffle.
 BROADCAST_KEYS = 5_000_000
@@ -114,19 +117,21 @@ class SimilarTexts:
         union = F.size("tokens_a") + F.size("tokens_b") - common
         return stored(pairs.where(100 * common >= self.percent * union).select("a", "b"), "links")
 
-    def _pairs_between(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pairs of sets that share a signature, may link, and aren't connected yet."""
-        percent = self.percent
+    def _between(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
+        """Signatures (signature, set_id, label) whose sets aren't all connected yet; the label names a set's group so far."""
         label = F.coalesce("component", "set_id")
         shared = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("signature", "set_id", label.alias("label"))
         mixed = shared.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-        rows = shared.join(mixed, "signature", "left_semi").join(self.sets.drop("text_key"), "set_id")
-        keys = ["signature", "low", "high"]
+        return stored(shared.join(mixed, "signature", "left_semi"), "signatures")
+
+    def _candidates(self, between: DataFrame) -> DataFrame:
+        """The sets that may link, by size and bit sketch, with a set of another group that shares a signature."""
+        percent = self.percent
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table, groups in whole_groups(batches, keys):
+            for table, groups in whole_groups(batches, BLOCK_KEYS):
                 ids, labels, sizes, own, low, high = (table.column(c).to_numpy() for c in ("set_id", "label", "size", "own", "low", "high"))
-                sketches, found = table.column("sketch").to_pylist(), []
+                sketches, near = table.column("sketch").to_pylist(), np.zeros(len(ids), bool)
                 for start, end in groups:
                     bits = _same_length(sketches[start:end])
                     for i in range(start, end):
@@ -137,12 +142,35 @@ class SimilarTexts:
                         apart &= (own[rest] == high[i]) & (100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))
                         other = np.flatnonzero(apart) + rest.start
                         differ = np.bitwise_count(bits[other - start] ^ bits[i - start]).sum(1, dtype=np.int64)
-                        near = other[(100 + percent) * differ <= (100 - percent) * (sizes[other] + sizes[i])]
-                        found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
-                pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                        other = other[(100 + percent) * differ <= (100 - percent) * (sizes[other] + sizes[i])]
+                        near[other] = True
+                        near[i] |= len(other) > 0
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(ids[near]))], ["set_id"])
+
+        rows = between.join(self.sets.drop("text_key"), "set_id")
+        return stored(block_pairs(rows, ["signature"], "set_id", BLOCK_MEMBERS).mapInArrow(compare, "set_id long").distinct(), "candidates")
+
+    def _links_between(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
+        """Links (a, b) that connect all groups with a link between them.
+
+        Whole sets are compared where they meet, and a task returns no more links
+        than it needs to connect its sets. So a large group of near copies gives
+        about as many rows as it has members, however many of its pairs link.
+        """
+        percent = self.percent
+        between = self._between(shared, groups)
+        candidates = self._candidates(between)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table, groups in whole_groups(batches, BLOCK_KEYS):
+                for start, end in groups:
+                    group = table.slice(start, end - start)
+                    ids, labels = group.column("set_id").to_numpy(), group.column("label").to_numpy()
+                    pairs = connecting_pairs(group.column("tokens").to_pylist(), labels, percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
 
-        return block_pairs(rows, ["signature"], "set_id", BLOCK_MEMBERS).mapInArrow(compare, "a long, b long").distinct()
+        rows = between.join(self._tokens(candidates), "set_id")
+        return stored(block_pairs(rows, ["signature"], "set_id", BLOCK_SETS).mapInArrow(compare, "a long, b long").distinct(), "links")
 
     def components(self) -> DataFrame:
         """Per document: its doc_id, size of its set, and component_id, the smallest doc_id that links lead to.
@@ -155,10 +183,8 @@ class SimilarTexts:
         shared = self.shared_signatures()
         order = Window.partitionBy("signature").orderBy("set_id").rowsBetween(Window.unboundedPreceding, 0)
         led = shared.select(F.first("set_id").over(order).alias("a"), F.col("set_id").alias("b"))
-        tried = stored(led.where("a < b").distinct(), "pairs")
-        links = self._linked(tried)
-        between = self._pairs_between(shared, connected_components(links)).join(tried, ["a", "b"], "left_anti")
-        groups = connected_components(links.union(self._linked(between)))
+        links = self._linked(led.where("a < b").distinct())
+        groups = connected_components(links.union(self._links_between(shared, connected_components(links))))
         label = F.coalesce("component", "set_id")
         labelled = self.members.select("doc_id", "size", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         labelled = labelled.select("doc_id", "size", label.alias("label"))
@@ -166,6 +192,31 @@ class SimilarTexts:
         return labelled.join(least, "label", "left").select("doc_id", "size", F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def connecting_pairs(sets: list[list[int]], labels: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of places of sets that link, enough to connect all labels that links connect.
+
+    Sets of one label count as connected. Each set is compared with all those not
+    yet connected with it, by looking up its tokens among theirs.
+    """
+    sizes = np.array([len(x) for x in sets], np.int64)
+    _, tokens = np.unique(np.concatenate([np.asarray(x, np.int64) for x in sets]), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    known, label, pairs = np.zeros(len(tokens), bool), labels.copy(), []
+    for i in range(len(sets)):
+        if not (label[i + 1 :] != label[i]).any():
+            continue
+        own = tokens[starts[i] : starts[i] + sizes[i]]
+        known[own] = True
+        common = np.add.reduceat(known[tokens[starts[i] :]], starts[i:] - starts[i], dtype=np.int64)
+        known[own] = False
+        linked = 100 * common >= percent * (sizes[i:] + sizes[i] - common)
+        for j in (np.flatnonzero(linked) + i).tolist():
+            if label[j] != label[i]:
+                pairs.append((i, j))
+                label[label == label[j]] = label[i]
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
 def _same_length(sketches: list[bytes]) -> np.ndarray:
     """The sketches as rows of bytes, the longer ones folded to the length of the shortest."""
     size = min(map(len, sketches))
