@@ -5,7 +5,8 @@ of characters. Each distinct one is cut into one segment more than the edits
 allowed, so that one segment survives any such edits. Hashes of the segments are
 joined with hashes of those substrings of other lines that can be such a segment,
 and the pairs found are compared as a whole by a bit-parallel edit distance within
-a band around the diagonal.
+a band around the diagonal. Where many lines share a segment, what remains of them
+is cut and joined again.
 
 Long lines may differ by a share of their words. An edited word changes no more
 runs of `RUN` words than it is part of. So if each line is known by its smallest
@@ -14,7 +15,7 @@ run hashes, one more than the edits can change, then similar lines share one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import stored
@@ -31,6 +32,9 @@ RUN = 4
 #: Letters whose numbers are compared before the lines are. One edit changes these numbers by 2 in sum at most.
 COUNTED_LETTERS = "enathiorsu"
 
+#: Lines with one segment from which on they must share a segment of what remains, too.
+MANY_LINES = 32
+
 #: Line hashes that are sent to all executors at most (about 80 MB); more are joined by a shuffle.
 BROADCAST_KEYS = 5_000_000
 
@@ -42,31 +46,33 @@ def _segment(size: Column, number: int, parts: int) -> tuple[Column, Column]:
     return start.cast("int"), (base + F.when(longer > parts - 1 - number, 1).otherwise(0)).cast("int")
 
 
-def segment_keys(line: Column, size: Column, edits: int) -> Column:
-    """Hashes of the line's segments, each with its number and the line's length."""
-    keys = []
-    for number in range(edits + 1):
-        start, length = _segment(size, number, edits + 1)
-        keys.append(F.xxhash64(size, F.lit(number), F.substring(line, start + 1, length)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, size: Column, edits: int) -> Column:
-    """Hashes of the substrings that can be a segment of a line as long or up to `edits` shorter.
+def _probes(line: Column, size: Column, edits: int) -> list[tuple[Column, Column, Column]]:
+    """Key, start (from 0) and length of the substrings that can be a segment of a line as long or up to `edits` shorter.
 
     With k segments before it intact but for k edits and the rest of the edits
     behind it, a segment moves by no more than its number to either side, and no
-    more than what is left as seen from the end.
+    more than what is left as seen from the end. The line's own segments are among them.
     """
-    keys = []
+    found = []
     for fewer in range(edits + 1):
         other = size - fewer
         for number in range(edits + 1):
             start, length = _segment(other, number, edits + 1)
             left = edits - number
             for move in range(max(-number, fewer - left), min(number, fewer + left) + 1):
-                keys.append(F.xxhash64(other, F.lit(number), F.substring(line, start + 1 + move, length)))
-    return F.array(*keys)
+                found.append((F.xxhash64(other, F.lit(number), F.substring(line, start + 1 + move, length)), start + move, length))
+    return found
+
+
+def probe_keys(line: Column, size: Column, edits: int) -> Column:
+    """Hashes by which lines at most `edits` apart find each other."""
+    return F.array(*[key for key, _, _ in _probes(line, size, edits)])
+
+
+def remainders(line: Column, size: Column, edits: int) -> Column:
+    """For each of these hashes the line without the substring that it stands for."""
+    rest = [(k, F.concat(F.substring(line, F.lit(1), start), F.substring(line, start + length + 1, size))) for k, start, length in _probes(line, size, edits)]
+    return F.array(*[F.struct(k.alias("key"), r.alias("rest")) for k, r in rest])
 
 
 def letter_counts(line: Column) -> Column:
@@ -128,34 +134,39 @@ def word_edits(words: Column) -> Column:
     return F.floor(words / WORDS_PER_EDIT).cast("int")
 
 
+def _runs(words: Column) -> Column:
+    """Hashes of the distinct runs of words."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - (RUN - 1)), lambda at: F.xxhash64(*[F.get(words, at + (i - 1)) for i in range(RUN)])))
+
+
 def run_keys(line: Column) -> Column:
     """The smallest hashes of the line's runs of words, one more than its word edits can change."""
+    # The outer array binds the words, so that they are split once and not for each run.
+    return F.transform(F.array(F.split(line, " ")), lambda words: F.slice(F.sort_array(_runs(words)), 1, word_edits(F.size(words)) * RUN + 1))[0]
 
-    def smallest(words: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.size(words) - (RUN - 1)), lambda at: F.xxhash64(*[F.get(words, at + (i - 1)) for i in range(RUN)]))
-        return F.slice(F.sort_array(F.array_distinct(runs)), 1, word_edits(F.size(words)) * RUN + 1)
 
-    # The outer array binds the words, so that they are split once and not for each run.
-    return F.transform(F.array(F.split(line, " ")), smallest)[0]
+def coded_words(line: Column) -> Column:
+    """What a comparison by words needs: the line's runs, and two strings with one character for each word, by different hashes."""
 
+    def coded(words: Column, seed: int) -> Column:
+        points = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(1 << 20)) + 0x10000), 8, "0"))
+        return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
 
-def within_word_edits(a: Column, b: Column) -> Column:
-    """Whether two lines are no more word edits apart than the shorter one allows.
+    return F.transform(F.array(F.split(line, " ")), lambda x: F.struct(_runs(x).alias("runs"), coded(x, 1).alias("one"), coded(x, 2).alias("two"), F.size(x).alias("words")))[0]
 
-    Each word becomes one character, by its place among the words of both lines,
-    so that the edit distance of strings counts words.
-    """
 
-    def coded(words: Column, among: Column) -> Column:
-        places = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(among, word) + 0x10000), 8, "0"))
-        return F.decode(F.unhex(F.array_join(places, "")), "UTF-32")
+def within_word_edits(a: Column, b: Column) -> Column:
+    """Whether two lines, given by `coded_words`, are no more word edits apart than the shorter one allows.
 
-    both = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
-    # The outer arrays bind the words, so that they are split and gathered once and not for each word.
-    known = F.transform(F.array(both), lambda x: F.struct(x["a"].alias("a"), x["b"].alias("b"), F.array_union(x["a"], x["b"]).alias("all")))
-    texts = F.transform(known, lambda x: F.struct(coded(x["a"], x["all"]).alias("a"), coded(x["b"], x["all"]).alias("b")))
-    near = F.transform(texts, lambda x: F.levenshtein(x["a"], x["b"]) <= word_edits(F.least(F.char_length(x["a"]), F.char_length(x["b"]))))
-    return near[0]
+    An edit changes `RUN` runs at most, which settles most pairs. The edit distance
+    of strings counts words, as each is one character. Different words rarely have
+    the same character, and hardly ever in both strings.
+    """
+    edits = word_edits(F.least(a["words"], b["words"]))
+    near = F.size(F.array_except(a["runs"], b["runs"])) <= edits * RUN
+    for code in ("one", "two"):
+        near &= F.call_function("levenshtein", a[code], b[code], edits) >= 0
+    return near
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -163,32 +174,66 @@ def _lines(docs: DataFrame) -> DataFrame:
     return each.where(F.col("size") > 0).withColumn("line_id", F.xxhash64("line"))
 
 
-def _with_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the texts line_a and line_b to pairs (a, b) of line hashes."""
-    wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
+def _chosen(docs: DataFrame, wanted: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns of the lines with the wanted hashes (line_id), stored; one row for each hash."""
+    wanted = wanted.select("line_id").distinct()
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    texts = stored(_lines(docs).join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]), "lines")
+    lines = _lines(docs).join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
+    return stored(lines.select("line_id", *columns), "lines")
+
+
+def _compared(docs: DataFrame, pairs: DataFrame, *columns: Column) -> DataFrame:
+    """Pairs (a, b) of line hashes with the given columns of both lines, as structs of_a and of_b."""
+    ends = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b"))
+    lines = _chosen(docs, ends, F.struct(*columns).alias("of"))
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")), side)
+        pairs = pairs.join(lines.select(F.col("line_id").alias(side), F.col("of").alias(f"of_{side}")), side)
     # Few tasks would do, going by bytes; but each pair takes some work.
     return pairs.repartition("a", "b")
 
 
-def repeats_by_characters(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """Hashes of the short lines that are at most `edits` characters from an earlier one."""
-    own = ["line_id", "place", "size", "letters"]
-    index = distinct.select(F.explode("segments").alias("key"), *[F.col(c).alias(f"{c}_a") for c in own])
-    probe = distinct.select(F.explode("probes").alias("key"), *[F.col(c).alias(f"{c}_b") for c in own])
-    # Lines of one length would meet twice.
-    near = (F.col("size_a") < F.col("size_b")) | (F.col("line_id_a") < F.col("line_id_b"))
-    near &= (letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits)
-    later = F.when(F.col("place_a") < F.col("place_b"), F.col("line_id_b")).otherwise(F.col("line_id_a"))
-    pairs = stored(index.join(probe, "key").where(near).select(F.col("line_id_a").alias("a"), F.col("line_id_b").alias("b"), later.alias("later")).distinct(), "line-pairs")
-    return _with_texts(docs, pairs).where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select(F.col("later").alias("line_id"))
+def _shared(keys: DataFrame, first: DataFrame) -> DataFrame:
+    """Keys (key, line_id) that several lines have, with each line's first place.
 
+    Nearly all keys belong to one line. Running windows stream through the rows, so
+    that lines with a common key are never held in memory.
+    """
+    order = Window.partitionBy("key").orderBy("line_id")
+    neighbours = {"before": F.lag("line_id").over(order), "after": F.lead("line_id").over(order)}
+    several = keys.withColumns(neighbours).where("before <> line_id or after <> line_id")
+    several = stored(several.select("key", "line_id"), "line-keys").distinct()
+    return stored(several.join(first, "line_id"), "line-keys")
+
+
+def _pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines with a common key, the earlier one first."""
+    other = shared.select("key", F.col("line_id").alias("b"), F.col("place").alias("later"))
+    return shared.join(other, "key").where("place < later").select(F.col("line_id").alias("a"), "b")
 
-def repeats_by_words(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+
+def repeats_by_characters(docs: DataFrame, short: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+    """Hashes of the short lines that are at most `edits` characters from an earlier one.
+
+    What two such lines have besides a common segment is no further apart than
+    they are. So lines with a segment that many have are only paired if they also
+    share a segment of the rest.
+    """
+    line, size = F.col("line"), F.col("size")
+    shared = _shared(short.select("line_id", F.explode(probe_keys(line, size, edits)).alias("key")), first)
+    many = shared.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > MANY_LINES).select("key")
+    common = shared.join(many, "key", "left_semi")
+    rests = _chosen(docs, common, remainders(line, size, edits).alias("rests")).select("line_id", F.inline("rests"))
+    rests = rests.join(common.select("key", "line_id"), ["key", "line_id"], "left_semi").withColumn("left", F.char_length("rest"))
+    again = F.transform(probe_keys(F.col("rest"), F.col("left"), edits), lambda inner: F.xxhash64("key", inner))
+    narrowed = _shared(rests.select("line_id", F.explode(again).alias("key")), first)
+    pairs = stored(_pairs(shared.join(many, "key", "left_anti")).union(_pairs(narrowed)).distinct(), "line-pairs")
+    compared = _compared(docs, pairs, line, letter_counts(line).alias("letters"))
+    compared = compared.where(letters_apart(F.col("of_a.letters"), F.col("of_b.letters")) <= 2 * edits)
+    return compared.where(within_edits(F.col("of_a.line"), F.col("of_b.line"), edits)).select(F.col("b").alias("line_id"))
+
+
+def repeats_by_words(docs: DataFrame, long: DataFrame, first: DataFrame) -> DataFrame:
     """Hashes of the long lines that are within the allowed word edits of an earlier one.
 
     Each line is first compared with one line only, of those that are the earliest
@@ -196,18 +241,18 @@ def repeats_by_words(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     of a large group of similar ones, so that only the others meet all earlier
     lines with a key of theirs.
     """
-    keys = distinct.select(F.explode("runs").alias("key"), "line_id", "place", "words")
-    firsts = keys.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    shared = stored(keys.join(firsts.drop("lines"), "key"), "line-runs")
-    later = shared.where("place > first.place")
-    counts = later.groupBy(F.col("line_id").alias("b"), F.col("first.line_id").alias("a")).count()
+    shared = _shared(long.select("line_id", F.explode(run_keys(F.col("line"))).alias("key")), first)
+    earliest = shared.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"))
+    led = shared.join(earliest, "key").where("place > first.place")
+    counts = led.groupBy(F.col("line_id").alias("b"), F.col("first.line_id").alias("a")).count()
     guesses = stored(counts.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), "line-pairs")
-    same = within_word_edits(F.col("line_a"), F.col("line_b"))
-    settled = stored(_with_texts(docs, guesses).where(same).select(F.col("b").alias("line_id")), "line-repeats")
-    others = later.join(settled, "line_id", "left_anti").select("key", F.col("line_id").alias("b"), F.col("place").alias("place_b"), F.col("words").alias("words_b"))
-    near = (F.col("place") < F.col("place_b")) & (F.abs(F.col("words") - F.col("words_b")) <= word_edits(F.least("words", "words_b")))
-    pairs = stored(others.join(shared, "key").where(near).select(F.col("line_id").alias("a"), "b").distinct(), "line-pairs")
-    return settled.union(_with_texts(docs, pairs).where(same).select("b"))
+    code = coded_words(F.col("line")).alias("code")
+    same = within_word_edits(F.col("of_a.code"), F.col("of_b.code"))
+    settled = stored(_compared(docs, guesses, code).where(same).select(F.col("b").alias("line_id")), "line-repeats")
+    later = shared.join(settled, "line_id", "left_anti").select("key", F.col("line_id").alias("b"), F.col("place").alias("later"))
+    pairs = shared.join(later, "key").where("place < later").select(F.col("line_id").alias("a"), "b").distinct()
+    pairs = stored(pairs.join(guesses, ["a", "b"], "left_anti"), "line-pairs")
+    return settled.union(_compared(docs, pairs, code).where(same).select("b"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
@@ -224,24 +269,18 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "nth")
-    line, size, words = F.col("line"), F.col("size"), F.size(F.split("line", " "))
+    occurring = lines.groupBy("line_id").agg(F.min(place).alias("place"), F.count("*").alias("times"))
+    first = stored(occurring, "distinct-lines")
+    several = first.where("times > 1").select("line_id", F.col("place").alias("first"))
+    if several.count() <= BROADCAST_KEYS:
+        several = F.broadcast(several)
+    first = first.drop("times")
+    distinct = lines.join(several, "line_id", "left").where(F.col("first").isNull() | (F.col("first") == place))
     # An edited character changes two words at most, so between long lines the word edits cover the character edits.
-    long = max(LONG_WORDS, 2 * edits * WORDS_PER_EDIT)
-    short = (size >= LEAST_CHARS) & (words < long + edits)
-    keyed = lines.select(
-        "line_id",
-        place.alias("place"),
-        "size",
-        letter_counts(line).alias("letters"),
-        F.when(short, segment_keys(line, size, edits)).alias("segments"),
-        F.when(short, probe_keys(line, size, edits)).alias("probes"),
-        words.alias("words"),
-        F.when(words >= long, run_keys(line)).alias("runs"),
-    )
-    one = [F.first(c).alias(c) for c in ("size", "letters", "segments", "probes", "words", "runs")]
-    distinct = stored(keyed.groupBy("line_id").agg(F.min("place").alias("place"), *one), "distinct-lines")
-    first = distinct.select("line_id", "place")
-    earlier = stored(repeats_by_characters(docs, distinct, edits).union(repeats_by_words(docs, distinct)).distinct(), "line-repeats")
+    words, long = F.size(F.split("line", " ")), max(LONG_WORDS, 2 * edits * WORDS_PER_EDIT)
+    short = distinct.where((F.col("size") >= LEAST_CHARS) & (words < long + edits))
+    earlier = repeats_by_characters(docs, short, first, edits).union(repeats_by_words(docs, distinct.where(words >= long), first))
+    earlier = stored(earlier.distinct(), "line-repeats")
     kept = first.join(earlier, "line_id", "left_anti")
     occurrences = lines.select("line_id", place.alias("place"))
     repeated = occurrences.join(kept.toDF("line_id", "first"), "line_id", "left").where("first is null or first <> place")
