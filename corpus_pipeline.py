@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without lines that came before in the corpus; documents that have no other lines go."""
+    """Texts without lines of 60 characters or more that came before in the corpus; documents that have no other lines go."""
     return drop_repeated_lines(docs)
 
 

@@ -95,7 +95,7 @@ def test_repeated_lines(spark):
     rows = [(1, f"{line}\nshort"), (2, f"short\n{line[:-1]}\nsomething else that nobody has said before"), (3, line), (4, None)]
     docs = spark.createDataFrame(rows, DOCS)
     assert {r["doc_id"]: r["repeated"] for r in repeated_lines(docs).collect()} == {2: [0, 1], 3: [0]}
-    left = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()}
+    left = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs, least_chars=1).collect()}
     assert left == {1: rows[0][1], 2: "something else that nobody has said before", 4: None}
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from turnstile.llm import line_dedup
-from turnstile.llm.line_dedup import repeated_lines
+from turnstile.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 DOCS = "doc_id long, text string"
 
@@ -55,5 +55,19 @@ def test_lines_with_a_common_end_are_not_all_paired(spark, monkeypatch):
     assert sum(pairs) < 10
 
 
+def test_long_lines_that_repeat_a_word(spark):
+    """Such lines have few distinct runs of words."""
+    lines = [" ".join(["so"] * 50), " ".join(["so"] * 25 + ["on"] + ["so"] * 24), " ".join(["no"] * 50)]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), DOCS)).collect()
+    assert [r["doc_id"] for r in found] == [1]
+
+
+def test_short_repeated_lines_stay(spark):
+    long = "This sentence is as long as the notes that many pages carry at their end."
+    rows = [(1, f"if x:\n        return 1\n{long}"), (2, f"if y:\n        return 1\n{long}"), (3, long)]
+    left = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert left == {1: rows[0][1], 2: "if y:\n        return 1"}
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], DOCS)).count() == 0

@@ -10,7 +10,8 @@ is cut and joined again.
 
 Long lines may differ by a share of their words. An edited word changes no more
 runs of `RUN` words than it is part of. So if each line is known by its smallest
-run hashes, one more than the edits can change, then similar lines share one.
+run hashes, `COMMON_RUNS` more than the edits can change, then similar lines share
+that many. Lines that only have a phrase in common rarely do.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ LEAST_CHARS = 32
 #: Words from which on a line is long, and words of a long line for each word that may be inserted, deleted or replaced.
 LONG_WORDS, WORDS_PER_EDIT = 40, 10
 
-#: Words in a run.
-RUN = 4
+#: Words in a run, and run hashes that similar long lines share at least.
+RUN, COMMON_RUNS = 4, 4
 
 #: Letters whose numbers are compared before the lines are. One edit changes these numbers by 2 in sum at most.
 COUNTED_LETTERS = "enathiorsu"
@@ -140,9 +141,20 @@ def _runs(words: Column) -> Column:
 
 
 def run_keys(line: Column) -> Column:
-    """The smallest hashes of the line's runs of words, one more than its word edits can change."""
-    # The outer array binds the words, so that they are split once and not for each run.
-    return F.transform(F.array(F.split(line, " ")), lambda words: F.slice(F.sort_array(_runs(words)), 1, word_edits(F.size(words)) * RUN + 1))[0]
+    """The smallest hashes of the line's runs of words, `COMMON_RUNS` more than its word edits can change.
+
+    Similar lines that both repeat runs of their own may have but one run in
+    common, so such lines give each hash in as many forms.
+    """
+
+    def smallest(words: Column, runs: Column) -> Column:
+        keys = F.slice(F.sort_array(runs), 1, word_edits(F.size(words)) * RUN + COMMON_RUNS)
+        more = F.flatten(F.transform(keys, lambda key: F.array(key, *[F.xxhash64(key, F.lit(i)) for i in range(1, COMMON_RUNS)])))
+        return F.when(F.size(runs) < F.size(words) - (RUN - 1), more).otherwise(keys)
+
+    # The arrays around them bind words and runs, so that they are made once and not for each run.
+    parts = F.transform(F.array(F.split(line, " ")), lambda words: F.struct(words.alias("words"), _runs(words).alias("runs")))
+    return F.transform(parts, lambda x: smallest(x["words"], x["runs"]))[0]
 
 
 def coded_words(line: Column) -> Column:
@@ -194,7 +206,7 @@ def _compared(docs: DataFrame, pairs: DataFrame, *columns: Column) -> DataFrame:
 
 
 def _shared(keys: DataFrame, first: DataFrame) -> DataFrame:
-    """Keys (key, line_id) that several lines have, with each line's first place.
+    """Keys (key, line_id) that several lines have, with each line's first place and its number of words.
 
     Nearly all keys belong to one line. Running windows stream through the rows, so
     that lines with a common key are never held in memory.
@@ -242,16 +254,19 @@ def repeats_by_words(docs: DataFrame, long: DataFrame, first: DataFrame) -> Data
     lines with a key of theirs.
     """
     shared = _shared(long.select("line_id", F.explode(run_keys(F.col("line"))).alias("key")), first)
+    enough = F.col("count") >= COMMON_RUNS
+    shared = shared.join(shared.groupBy("line_id").count().where(enough), "line_id", "left_semi")
     earliest = shared.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"))
     led = shared.join(earliest, "key").where("place > first.place")
-    counts = led.groupBy(F.col("line_id").alias("b"), F.col("first.line_id").alias("a")).count()
+    counts = led.groupBy(F.col("line_id").alias("b"), F.col("first.line_id").alias("a")).count().where(enough)
     guesses = stored(counts.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), "line-pairs")
     code = coded_words(F.col("line")).alias("code")
     same = within_word_edits(F.col("of_a.code"), F.col("of_b.code"))
     settled = stored(_compared(docs, guesses, code).where(same).select(F.col("b").alias("line_id")), "line-repeats")
-    later = shared.join(settled, "line_id", "left_anti").select("key", F.col("line_id").alias("b"), F.col("place").alias("later"))
-    pairs = shared.join(later, "key").where("place < later").select(F.col("line_id").alias("a"), "b").distinct()
-    pairs = stored(pairs.join(guesses, ["a", "b"], "left_anti"), "line-pairs")
+    later = shared.join(settled, "line_id", "left_anti").select("key", F.col("line_id").alias("b"), F.col("place").alias("later"), F.col("words").alias("other"))
+    near = (F.col("place") < F.col("later")) & (F.abs(F.col("words") - F.col("other")) <= word_edits(F.least("words", "other")))
+    pairs = shared.join(later, "key").where(near).groupBy(F.col("line_id").alias("a"), "b").count().where(enough)
+    pairs = stored(pairs.select("a", "b").join(guesses, ["a", "b"], "left_anti"), "line-pairs")
     return settled.union(_compared(docs, pairs, code).where(same).select("b"))
 
 
@@ -269,7 +284,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "nth")
-    occurring = lines.groupBy("line_id").agg(F.min(place).alias("place"), F.count("*").alias("times"))
+    spaces = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit("")))
+    occurring = lines.groupBy("line_id").agg(F.min(place).alias("place"), F.count("*").alias("times"), F.max(spaces + 1).alias("words"))
     first = stored(occurring, "distinct-lines")
     several = first.where("times > 1").select("line_id", F.col("place").alias("first"))
     if several.count() <= BROADCAST_KEYS:
@@ -281,17 +297,20 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     short = distinct.where((F.col("size") >= LEAST_CHARS) & (words < long + edits))
     earlier = repeats_by_characters(docs, short, first, edits).union(repeats_by_words(docs, distinct.where(words >= long), first))
     earlier = stored(earlier.distinct(), "line-repeats")
-    kept = first.join(earlier, "line_id", "left_anti")
+    kept = first.select("line_id", "place").join(earlier, "line_id", "left_anti")
     occurrences = lines.select("line_id", place.alias("place"))
     repeated = occurrences.join(kept.toDF("line_id", "first"), "line_id", "left").where("first is null or first <> place")
     return repeated.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.array_sort(F.collect_set("place.nth")).alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
-    """The documents without their repeated lines; those left without any but empty lines go."""
+def drop_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 60) -> DataFrame:
+    """The documents without their repeated lines of `least_chars` characters or more; those left without any but empty lines go.
+
+    Shorter lines stay: code, lists and dialogue repeat them without being copies.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     joined = rows.join(repeated_lines(docs, edits), "doc_id", "left")
-    left = F.filter(F.split("text", "\n"), lambda line, nth: ~F.array_contains("repeated", nth))
+    left = F.filter(F.split("text", "\n"), lambda line, nth: ~F.array_contains("repeated", nth) | (F.char_length(line) < least_chars))
     text = F.when(F.col("repeated").isNull(), F.col("text")).when(F.exists(left, lambda line: line != ""), F.array_join(left, "\n"))
     changed = joined.select("row", "repeated", text.alias("text")).where("repeated is null or text is not null")
     return changed.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
