@@ -1,7 +1,7 @@
 """Turns conversations in various layouts into one marked-up text each, from which every turn can be read back.
 
 A table's layout is recognised by a fingerprint: the hash of those of its nested
-field paths that any known layout uses. The fingerprint selects a declarative
+field paths that known layouts use. The fingerprint selects a declarative
 mapping to turns. Only built-in functions run on the rows.
 """
 
@@ -80,16 +80,23 @@ def fingerprint(paths: list[str]) -> str:
 
 
 def mapping(schema: StructType) -> TurnRows | TurnList | Fields:
-    """The mapping for tables of this schema."""
+    """The mapping for tables of this schema.
+
+    A table may also have columns that other layouts use. If it then has no known
+    fingerprint as a whole, the first layout counts whose own fields, taken alone, do.
+    """
     found = {}
     for needed, optional, turns in LAYOUTS:
         for size in range(len(optional) + 1):
             for extra in combinations(optional, size):
                 found[fingerprint([*needed, *extra])] = turns
-    own = found.get(fingerprint(field_paths(schema)))
-    if own is None:
-        raise ValueError(f"no known layout of conversations has the fields {field_paths(schema)}")
-    return own
+    paths = field_paths(schema)
+    of_layouts = [[p for p in paths if p in (*needed, *optional)] for needed, optional, _ in LAYOUTS]
+    for known in (paths, *of_layouts):
+        own = found.get(fingerprint(known))
+        if own is not None:
+            return own
+    raise ValueError(f"no known layout of conversations has the fields {paths}")
 
 
 def canonical_turns(table: DataFrame, conversation: str = "conv_id") -> DataFrame:
