@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from turnstile.operators.dimensions import DimensionTables
+from turnstile.plans.streams import _files_per_batch
 
 
 def test_cached_dimensions_lie_in_one_partition_per_core(spark):
@@ -16,3 +17,9 @@ def test_cached_dimensions_lie_in_one_partition_per_core(spark):
         assert dims.sizes["item"][0] == dims.table("item").count() == 100
     finally:
         dims.state.unpersist()
+
+
+def test_long_topics_have_larger_batches_not_more(spark, tmp_path):
+    for files, taken in {3: 4, 41: 11}.items():
+        spark.range(files).repartitionByRange(files, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/{files}")
+        assert _files_per_batch(spark, f"{tmp_path}/{files}") == taken
