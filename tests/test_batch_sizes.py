@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from turnstile.operators import replica as replicas
 from turnstile.operators.dimensions import DimensionTables
+from turnstile.operators.ledger import MESSAGE
 from turnstile.plans.streams import _files_per_batch
 
 
@@ -23,3 +27,18 @@ def test_long_topics_have_larger_batches_not_more(spark, tmp_path):
     for files, taken in {3: 4, 41: 11}.items():
         spark.range(files).repartitionByRange(files, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/{files}")
         assert _files_per_batch(spark, f"{tmp_path}/{files}") == taken
+
+
+def test_a_replica_run_writes_its_own_rows_and_merges_full_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replicas, "MOST_RUNS", 2)
+    at = dt.datetime(2026, 1, 1)
+    schema = f"entry long, partition int, {MESSAGE[0]} long, timestamp timestamp, live boolean, image struct<document_no: string>"
+    replica = replicas.LedgerReplica(spark, str(tmp_path / "t"), buckets=1)
+    written = []
+    for run, entries in enumerate([range(50), [7], [8], [9]]):
+        replica.merge(spark.createDataFrame([(e, 0, 100 * run + e, at, True, (f"run {run}",)) for e in entries], schema))
+        written.append(spark.read.parquet(f"{tmp_path}/t/runs/run={run + 1}").count())
+    # The third run finds two runs in the bucket and merges them with its own row.
+    assert written == [50, 1, 50, 1]
+    found = {r.entry: r.document_no for r in replica.entries().collect()}
+    assert found == {e: "run 0" for e in range(50)} | {7: "run 1", 8: "run 2", 9: "run 3"}
