@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from turnstile.functions.schemas import TOPIC_SCHEMA
 from turnstile.operators import replica as replicas
-from turnstile.operators.dimensions import DimensionTables
+from turnstile.operators.dimensions import DimensionTables, dimension_state
 from turnstile.operators.ledger import MESSAGE
 from turnstile.plans.streams import _files_per_batch
 
@@ -23,6 +24,13 @@ def test_cached_dimensions_lie_in_one_partition_per_core(spark):
         dims.state.unpersist()
 
 
+def test_filters_on_masters_do_not_parse_messages_again(spark):
+    state = dimension_state(spark.createDataFrame([], TOPIC_SCHEMA))
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
+
+
 def test_long_topics_have_larger_batches_not_more(spark, tmp_path):
     for files, taken in {3: 4, 41: 11}.items():
         spark.range(files).repartitionByRange(files, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/{files}")
