@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.schemas import TOPIC_SCHEMA
 from turnstile.operators import replica as replicas
-from turnstile.operators.dimensions import DimensionTables, dimension_state
+from turnstile.operators.dimensions import DimensionTables, conform_state, dimension_state
 from turnstile.operators.ledger import MESSAGE
+from turnstile.operators.turnover import event_projection
 from turnstile.plans.streams import _files_per_batch
 
 
@@ -31,6 +32,15 @@ def test_filters_on_masters_do_not_parse_messages_again(spark):
     assert not [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
 
 
+def test_a_batch_reuses_the_columns_of_the_one_before(spark, monkeypatch):
+    masters = spark.createDataFrame([], "dimension string, key string, raw_1 string, raw_2 string, raw_3 string, last_partition int, last_offset long, op string")
+    conform_state(masters)
+    made = []
+    monkeypatch.setattr("turnstile.operators.dimensions.clean_label", made.append)
+    conform_state(masters)
+    assert made == [] and event_projection() is event_projection()
+
+
 def test_long_topics_have_larger_batches_not_more(spark, tmp_path):
     for files, taken in {3: 4, 41: 11}.items():
         spark.range(files).repartitionByRange(files, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/{files}")
