@@ -12,6 +12,7 @@ from turnstile.operators.dimensions import DimensionTables, conform_state, dimen
 from turnstile.operators.ledger import MESSAGE
 from turnstile.operators.turnover import event_projection
 from turnstile.plans.streams import _files_per_batch
+from turnstile.streaming import enrich_job
 
 
 def test_cached_dimensions_lie_in_one_partition_per_core(spark):
@@ -41,6 +42,18 @@ def test_a_batch_reuses_the_columns_of_the_one_before(spark, monkeypatch):
     assert made == [] and event_projection() is event_projection()
 
 
+def test_decoding_is_planned_once_for_all_batches(spark, sf0001, tmp_path, monkeypatch):
+    planned, decode = [], enrich_job.decode_ledger
+    monkeypatch.setattr(enrich_job, "decode_ledger", lambda *a, **k: planned.append(1) or decode(*a, **k))
+    topic = spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf0001}/ledger_topic.parquet").limit(30)
+    enrich_job.spool_topic(topic.coalesce(1), f"{tmp_path}/spool", 10)
+    places = {"checkpoint": f"{tmp_path}/checkpoint", "output_path": f"{tmp_path}/topic", "source_path": f"{tmp_path}/spool"}
+    config = enrich_job.EnrichStreamConfig("ledger", "events", **places)
+    job = enrich_job.EnrichStream(spark, config, lambda: spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf0001}/master_topics.parquet"))
+    job.run_until_drained()
+    assert len(job.batch_rows) > 1 and planned == [1]
+
+
 def test_long_topics_have_larger_batches_not_more(spark, tmp_path):
     for files, taken in {3: 4, 41: 11}.items():
         spark.range(files).repartitionByRange(files, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/{files}")
