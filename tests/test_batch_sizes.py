@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from turnstile.functions.schemas import TOPIC_SCHEMA
+from turnstile.functions.schemas import LEDGER_ROW, TOPIC_SCHEMA
 from turnstile.operators import replica as replicas
 from turnstile.operators.dimensions import DimensionTables, conform_state, dimension_state
+from turnstile.operators.envelope import parse_envelope
 from turnstile.operators.ledger import MESSAGE
 from turnstile.operators.turnover import event_projection
 from turnstile.plans.streams import _files_per_batch
@@ -33,6 +34,18 @@ def test_filters_on_masters_do_not_parse_messages_again(spark):
     assert not [line for line in plan.split("\n") if "Filter" in line and "from_json" in line]
 
 
+def test_one_pass_parses_and_checks_a_message(spark):
+    """The messages are made up, some of them broken on purpose."""
+    good = b'{"payload":{"op":"c","after":{"Item No_":"I1","Entry No_":"no number"}}}'
+    values = [good, good + b" ", good + b"x", good + b"," + good, good[:-1], b"\xff" + good, b"", b"[]", None]
+    rows = spark.createDataFrame([(i, v and bytearray(v)) for i, v in enumerate(values)], "id long, value binary")
+    payload = parse_envelope(F.col("value"), LEDGER_ROW)["payload"]
+    parsed = rows.select("id", payload["op"].alias("op"), payload["after"]["Item No_"].alias("item"))
+    assert {tuple(r) for r in parsed.where("op is not null").collect()} == {(0, "c", "I1"), (1, "c", "I1")}
+    whole = rows.select(parse_envelope(F.col("value"), LEDGER_ROW).alias("envelope"))
+    assert whole._jdf.queryExecution().optimizedPlan().expressions().toString().count("from_json(") == 1
+
+
 def test_a_batch_reuses_the_columns_of_the_one_before(spark, monkeypatch):
     masters = spark.createDataFrame([], "dimension string, key string, raw_1 string, raw_2 string, raw_3 string, last_partition int, last_offset long, op string")
     conform_state(masters)
