@@ -12,6 +12,7 @@ from turnstile.operators.dimensions import DimensionTables, conform_state, dimen
 from turnstile.operators.envelope import parse_envelope
 from turnstile.operators.ledger import MESSAGE
 from turnstile.operators.turnover import event_projection
+from turnstile.plans import streams
 from turnstile.plans.streams import _files_per_batch
 from turnstile.streaming import enrich_job
 
@@ -86,3 +87,7 @@ def test_a_replica_run_writes_its_own_rows_and_merges_full_buckets(spark, tmp_pa
     assert written == [50, 1, 50, 1]
     found = {r.entry: r.document_no for r in replica.entries().collect()}
     assert found == {e: "run 0" for e in range(50)} | {7: "run 1", 8: "run 2", 9: "run 3"}
+
+
+def test_point_in_time_labels_read_the_decoded_ledger(spark, sf0001):
+    assert not [f for f in streams.processing_time_events(spark, sf0001).inputFiles() if "ledger_topic" in f]
