@@ -15,7 +15,7 @@ from turnstile.operators.dimensions import DIMENSION_SPECS
 from turnstile.plans import core, streams
 from turnstile.sources.topics import read_topic_files, read_topic_output
 from turnstile.streaming.application import TOPICS, TurnoverSettings, main, run
-from turnstile.streaming.enrich_job import event_json, read_events_once, spool_topic
+from turnstile.streaming.enrich_job import EnrichStream, event_json, read_events_once, spool_topic
 
 
 def settings(folder: str, base) -> TurnoverSettings:
@@ -69,3 +69,12 @@ def test_no_access_rules_show_nothing(spark, sf0001):
     rules = spark.createDataFrame([], "role_name string, dimension string, allowed_value string, group_key string")
     shown = role_filtered(core.turnover_cube(spark, sf0001), rules, ["transaction_type"], {"sales": sales()}, [])
     assert shown.columns == ["role_name", "transaction_type", "sales"] and shown.count() == 0
+
+
+def test_a_long_backlog_drains_in_about_ten_batches(spark, sf0001, monkeypatch):
+    batches, process = set(), EnrichStream.process
+    monkeypatch.setattr(EnrichStream, "process", lambda job, batch, number: batches.add(number) or process(job, batch, number))
+    monkeypatch.setattr(streams, "MAX_MESSAGES", 20)
+    found = streams.turnover_job_exactly_once(spark, sf0001)
+    assert found.count() == streams.warehouse(spark, sf0001).ledger_topic().select("topic", "partition", "offset").distinct().count()
+    assert 1 < len(batches) < 20
