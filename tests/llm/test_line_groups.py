@@ -71,3 +71,16 @@ def test_short_repeated_lines_stay(spark):
 
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_long_lines_with_a_common_passage_are_not_all_paired(spark, monkeypatch):
+    """300 lines, made up for the test, end in the same 60 words, and only one of them is like another."""
+    draw = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    lines = [" ".join([f"w{draw.randrange(5000)}" for _ in range(12)] + passage) for _ in range(300)]
+    lines.append("new " + lines[7])
+    pairs, compared = [], line_dedup._compared
+    monkeypatch.setattr(line_dedup, "_compared", lambda texts, found, *columns: pairs.append(found.count()) or compared(texts, found, *columns))
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), DOCS)).collect()
+    assert [r["doc_id"] for r in found] == [300]
+    assert sum(pairs) < 1000

@@ -1,79 +1,55 @@
 """Finds lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
-Only built-in functions run on the rows. Short lines may differ by a fixed number
-of characters. Each distinct one is cut into one segment more than the edits
-allowed, so that one segment survives any such edits. Hashes of the segments are
-joined with hashes of those substrings of other lines that can be such a segment,
-and the pairs found are compared as a whole by a bit-parallel edit distance within
-a band around the diagonal. Where many lines share a segment, what remains of them
-is cut and joined again.
+Short lines may differ by a fixed number of characters. Each one is cut into one
+segment more than the edits allowed, so that one segment survives any such edits.
+Hashes of the segments are joined with hashes of those substrings of other lines
+that can be such a segment, and the pairs found are compared as a whole by a
+bit-parallel edit distance within a band around the diagonal. Where many lines
+share a segment, what remains of them is cut and joined again.
 
 Long lines may differ by a share of their words. An edited word changes no more
 runs of `RUN` words than it is part of. So if each line is known by its smallest
 run hashes, `COMMON_RUNS` more than the edits can change, then similar lines share
-that many. Lines that only have a phrase in common rarely do.
+that many. Lines that only have a phrase in common rarely do. Where many lines
+share a run, they are compared in blocks by sketches of their words, so that a
+common passage doesn't make a row for each two lines that hold it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.blocked import block_pairs, whole_groups
 from turnstile.llm.components import stored
+from turnstile.llm.line_keys import COMMON_RUNS, LONG_WORDS, WORDS_PER_EDIT, lines, run_keys, segment_keys, word_hashes
+from turnstile.llm.text_bytes import Block, blocks, byte_sums, mix, text_column
 
 #: Characters from which on a line is compared with similar ones; shorter ones are similar by chance, and only repeat equal lines.
 LEAST_CHARS = 32
 
-#: Words from which on a line is long, and words of a long line for each word that may be inserted, deleted or replaced.
-LONG_WORDS, WORDS_PER_EDIT = 40, 10
-
-#: Words in a run, and run hashes that similar long lines share at least.
-RUN, COMMON_RUNS = 4, 4
-
 #: Letters whose numbers are compared before the lines are. One edit changes these numbers by 2 in sum at most.
 COUNTED_LETTERS = "enathiorsu"
 
-#: Lines with one segment from which on they must share a segment of what remains, too.
+#: Lines with one key from which on they aren't paired by it alone.
 MANY_LINES = 32
 
-#: Line hashes that are sent to all executors at most (about 80 MB); more are joined by a shuffle.
-BROADCAST_KEYS = 5_000_000
-
-
-def _segment(size: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment of a line of `size` characters; the last ones take the remainder."""
-    base, longer = F.floor(size / parts), size % parts
-    start = base * number + F.greatest(F.lit(0), longer - (parts - number))
-    return start.cast("int"), (base + F.when(longer > parts - 1 - number, 1).otherwise(0)).cast("int")
-
-
-def _probes(line: Column, size: Column, edits: int) -> list[tuple[Column, Column, Column]]:
-    """Key, start (from 0) and length of the substrings that can be a segment of a line as long or up to `edits` shorter.
-
-    With k segments before it intact but for k edits and the rest of the edits
-    behind it, a segment moves by no more than its number to either side, and no
-    more than what is left as seen from the end. The line's own segments are among them.
-    """
-    found = []
-    for fewer in range(edits + 1):
-        other = size - fewer
-        for number in range(edits + 1):
-            start, length = _segment(other, number, edits + 1)
-            left = edits - number
-            for move in range(max(-number, fewer - left), min(number, fewer + left) + 1):
-                found.append((F.xxhash64(other, F.lit(number), F.substring(line, start + 1 + move, length)), start + move, length))
-    return found
+#: Lines with one run of words that a task compares with each other, and bits in the sketch of a line's words.
+BLOCK_LINES, SKETCH_BITS = 4096, 1024
 
+#: Bytes of text that are cut into lines at once. Their sums fit into a processor's cache.
+PIECE_BYTES = 1 << 18
 
-def probe_keys(line: Column, size: Column, edits: int) -> Column:
-    """Hashes by which lines at most `edits` apart find each other."""
-    return F.array(*[key for key, _, _ in _probes(line, size, edits)])
+#: Lines that a task remembers, so that copies near each other give their keys once.
+REMEMBERED = 200_000
 
-
-def remainders(line: Column, size: Column, edits: int) -> Column:
-    """For each of these hashes the line without the substring that it stands for."""
-    rest = [(k, F.concat(F.substring(line, F.lit(1), start), F.substring(line, start + length + 1, size))) for k, start, length in _probes(line, size, edits)]
-    return F.array(*[F.struct(k.alias("key"), r.alias("rest")) for k, r in rest])
+#: Line hashes that are sent to all executors at most (about 80 MB); more are joined by a shuffle.
+BROADCAST_KEYS = 5_000_000
 
 
 def letter_counts(line: Column) -> Column:
@@ -135,72 +111,107 @@ def word_edits(words: Column) -> Column:
     return F.floor(words / WORDS_PER_EDIT).cast("int")
 
 
-def _runs(words: Column) -> Column:
-    """Hashes of the distinct runs of words."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - (RUN - 1)), lambda at: F.xxhash64(*[F.get(words, at + (i - 1)) for i in range(RUN)])))
-
-
-def run_keys(line: Column) -> Column:
-    """The smallest hashes of the line's runs of words, `COMMON_RUNS` more than its word edits can change.
+def coded_words(line: Column) -> Column:
+    """What a comparison by words needs: two strings with one character for each word, by different hashes, and a bit sketch.
 
-    Similar lines that both repeat runs of their own may have but one run in
-    common, so such lines give each hash in as many forms.
+    Each word flips a bit of the sketch, so the sketches of two lines differ in no
+    more bits than the lines in words.
     """
+    return F.arrow_udf(_coded, "struct<one: string, two: string, words: int, sketch: binary>")(line)
 
-    def smallest(words: Column, runs: Column) -> Column:
-        keys = F.slice(F.sort_array(runs), 1, word_edits(F.size(words)) * RUN + COMMON_RUNS)
-        more = F.flatten(F.transform(keys, lambda key: F.array(key, *[F.xxhash64(key, F.lit(i)) for i in range(1, COMMON_RUNS)])))
-        return F.when(F.size(runs) < F.size(words) - (RUN - 1), more).otherwise(keys)
-
-    # The arrays around them bind words and runs, so that they are made once and not for each run.
-    parts = F.transform(F.array(F.split(line, " ")), lambda words: F.struct(words.alias("words"), _runs(words).alias("runs")))
-    return F.transform(parts, lambda x: smallest(x["words"], x["runs"]))[0]
-
-
-def coded_words(line: Column) -> Column:
-    """What a comparison by words needs: the line's runs, and two strings with one character for each word, by different hashes."""
 
-    def coded(words: Column, seed: int) -> Column:
-        points = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(1 << 20)) + 0x10000), 8, "0"))
-        return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
-
-    return F.transform(F.array(F.split(line, " ")), lambda x: F.struct(_runs(x).alias("runs"), coded(x, 1).alias("one"), coded(x, 2).alias("two"), F.size(x).alias("words")))[0]
+def _coded(texts: pa.Array) -> pa.Array:
+    found: list[dict] = []
+    for block in blocks(text_column(pa.record_batch([texts], ["text"]), "text"), PIECE_BYTES):
+        hashes, first = word_hashes(block.data, byte_sums(block.data), block.offsets[:-1], block.offsets[1:])
+        one, two = ((hashes >> np.uint64(shift) & np.uint64(0xFFFFF)).astype("<u4") + np.uint32(0x10000) for shift in (0, 20))
+        bit = (hashes >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+        for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
+            codes = {name: x[start:end].tobytes().decode("utf-32-le") for name, x in (("one", one), ("two", two))}
+            sketch = np.packbits((np.bincount(bit[start:end], minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+            found.append({**codes, "words": end - start, "sketch": sketch})
+    return pa.array(found, pa.struct({"one": pa.string(), "two": pa.string(), "words": pa.int32(), "sketch": pa.binary()}))
 
 
 def within_word_edits(a: Column, b: Column) -> Column:
     """Whether two lines, given by `coded_words`, are no more word edits apart than the shorter one allows.
 
-    An edit changes `RUN` runs at most, which settles most pairs. The edit distance
-    of strings counts words, as each is one character. Different words rarely have
-    the same character, and hardly ever in both strings.
+    The edit distance of strings counts words, as each is one character. Different
+    words rarely have the same character, and hardly ever in both strings.
     """
     edits = word_edits(F.least(a["words"], b["words"]))
-    near = F.size(F.array_except(a["runs"], b["runs"])) <= edits * RUN
-    for code in ("one", "two"):
-        near &= F.call_function("levenshtein", a[code], b[code], edits) >= 0
-    return near
+    one, two = (F.call_function("levenshtein", a[code], b[code], edits) >= 0 for code in ("one", "two"))
+    return one & two
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    each = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line")).withColumn("size", F.char_length("line"))
-    return each.where(F.col("size") > 0).withColumn("line_id", F.xxhash64("line"))
+def _by_block(docs: DataFrame, rows: Callable[[pa.RecordBatch, Block], pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that a function makes of each block of texts and the batch's rows that these stand in."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(text_column(batch, "text"), PIECE_BYTES):
+                yield rows(batch.slice(block.first, len(block.offsets) - 1), block)
+
+    return docs.mapInArrow(each, schema)
+
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each line that isn't empty: doc_id, nth, line_id (a hash of the line) and words."""
+
+    def rows(batch: pa.RecordBatch, block: Block) -> pa.RecordBatch:
+        found = lines(block)
+        columns = [pa.array(x) for x in (found.nth.astype(np.int32), found.line_id, found.words.astype(np.int32))]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.row)), *columns], ["doc_id", "nth", "line_id", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return _by_block(docs.select("doc_id", "text"), rows, f"doc_id {kind}, nth int, line_id long, words int")
+
+
+def _keys(docs: DataFrame, edits: int, long: int) -> DataFrame:
+    """Keys (key, line_id) by which similar lines find each other: even ones of short lines, odd ones of long lines."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for block in blocks(text_column(batch, "text"), PIECE_BYTES):
+                found = lines(block)
+                _, first = np.unique(found.line_id, return_index=True)
+                first = np.sort(first)
+                first = first[[x not in seen for x in found.line_id[first].tolist()]] if len(first) else first
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                seen.update(found.line_id[first].tolist())
+                fresh = np.zeros(len(found.line_id), bool)
+                fresh[first] = True
+                short = np.flatnonzero(fresh & (found.size >= LEAST_CHARS) & (found.words < long + edits))
+                by_segment = segment_keys(block.data, found.sums, found.starts[short], found.ends[short], edits)[0]
+                by_run, own = run_keys(block.data, found, np.flatnonzero(fresh & (found.words >= long)))
+                keys = np.concatenate([by_segment.ravel() & ~np.uint64(1), by_run | np.uint64(1)])
+                owners = found.line_id[np.concatenate([np.repeat(short, by_segment.shape[1]), own])]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(owners)], ["key", "line_id"])
+
+    return docs.select("text").mapInArrow(each, "key long, line_id long")
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines (line_id, line) with the wanted hashes, stored; one row for each hash."""
+
+    def rows(batch: pa.RecordBatch, block: Block) -> pa.RecordBatch:
+        found, data = lines(block), block.data.tobytes()
+        texts = [data[a:b].decode() for a, b in zip(found.starts.tolist(), found.ends.tolist())]
+        return pa.RecordBatch.from_arrays([pa.array(found.line_id), pa.array(texts, pa.string())], ["line_id", "line"])
 
-def _chosen(docs: DataFrame, wanted: DataFrame, *columns: Column) -> DataFrame:
-    """The given columns of the lines with the wanted hashes (line_id), stored; one row for each hash."""
     wanted = wanted.select("line_id").distinct()
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    lines = _lines(docs).join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
-    return stored(lines.select("line_id", *columns), "lines")
+    found = _by_block(docs.select("text"), rows, "line_id long, line string").join(wanted, "line_id", "left_semi")
+    return stored(found.dropDuplicates(["line_id"]), "lines")
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, *columns: Column) -> DataFrame:
+def _compared(texts: DataFrame, pairs: DataFrame, *columns: Column) -> DataFrame:
     """Pairs (a, b) of line hashes with the given columns of both lines, as structs of_a and of_b."""
-    ends = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b"))
-    lines = _chosen(docs, ends, F.struct(*columns).alias("of"))
     for side in ("a", "b"):
-        pairs = pairs.join(lines.select(F.col("line_id").alias(side), F.col("of").alias(f"of_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.struct(*columns).alias(f"of_{side}")), side)
     # Few tasks would do, going by bytes; but each pair takes some work.
     return pairs.repartition("a", "b")
 
@@ -208,14 +219,24 @@ def _compared(docs: DataFrame, pairs: DataFrame, *columns: Column) -> DataFrame:
 def _shared(keys: DataFrame, first: DataFrame) -> DataFrame:
     """Keys (key, line_id) that several lines have, with each line's first place and its number of words.
 
-    Nearly all keys belong to one line. Running windows stream through the rows, so
-    that lines with a common key are never held in memory.
+    Nearly all keys belong to one line. Sorted rows stream by and are compared with
+    their neighbours, so that lines with a common key are never held in memory.
     """
-    order = Window.partitionBy("key").orderBy("line_id")
-    neighbours = {"before": F.lag("line_id").over(order), "after": F.lead("line_id").over(order)}
-    several = keys.withColumns(neighbours).where("before <> line_id or after <> line_id")
-    several = stored(several.select("key", "line_id"), "line-keys").distinct()
-    return stored(several.join(first, "line_id"), "line-keys")
+
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, marked = np.zeros((2, 0), np.int64), np.zeros(0, bool)
+        for batch in batches:
+            rows = np.concatenate([rest, [batch.column(c).to_numpy() for c in ("key", "line_id")]], 1)
+            found = np.append(marked, np.zeros(batch.num_rows, bool))
+            differ = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
+            found[1:] |= differ
+            found[:-1] |= differ
+            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][found[:-1]]) for x in rows], ["key", "line_id"])
+            rest, marked = rows[:, -1:], found[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(x[marked]) for x in rest], ["key", "line_id"])
+
+    found = keys.repartition("key").sortWithinPartitions("key").mapInArrow(several, "key long, line_id long")
+    return stored(stored(found, "line-keys").distinct().join(first, "line_id"), "line-keys")
 
 
 def _pairs(shared: DataFrame) -> DataFrame:
@@ -224,50 +245,119 @@ def _pairs(shared: DataFrame) -> DataFrame:
     return shared.join(other, "key").where("place < later").select(F.col("line_id").alias("a"), "b")
 
 
-def repeats_by_characters(docs: DataFrame, short: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+def _common(shared: DataFrame) -> DataFrame:
+    """Keys that more than `MANY_LINES` lines have, stored."""
+    return stored(shared.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > MANY_LINES).select("key"), "common-keys")
+
+
+def _remainder_keys(texts: DataFrame, common: DataFrame, edits: int) -> DataFrame:
+    """Keys (key, line_id) of what lines have besides the substring behind a common key, each made for that key."""
+
+    def rests(batch: pa.RecordBatch, block: Block) -> pa.RecordBatch:
+        starts, ends, data = block.offsets[:-1], block.offsets[1:], block.data.tobytes()
+        keys, froms, tos = segment_keys(block.data, byte_sums(block.data), starts, ends, edits)
+        left = [data[s:a] + data[b:e] for s, e, own, to in zip(starts.tolist(), ends.tolist(), froms.tolist(), tos.tolist()) for a, b in zip(own, to)]
+        owners = batch.column("line_id").take(pa.array(np.repeat(np.arange(len(starts)), keys.shape[1])))
+        return pa.RecordBatch.from_arrays([owners, pa.array((keys.ravel() & ~np.uint64(1)).view(np.int64)), pa.array(left, pa.binary()).cast(pa.string())], ["line_id", "key", "text"])
+
+    def again(batch: pa.RecordBatch, block: Block) -> pa.RecordBatch:
+        inner = segment_keys(block.data, byte_sums(block.data), block.offsets[:-1], block.offsets[1:], edits)[0]
+        keys = mix(inner ^ mix(batch.column("key").to_numpy().view(np.uint64))[:, None])
+        owners = np.repeat(batch.column("line_id").to_numpy(), inner.shape[1])
+        return pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(owners)], ["key", "line_id"])
+
+    wanted = texts.join(common.select("line_id"), "line_id", "left_semi").withColumnRenamed("line", "text")
+    found = _by_block(wanted, rests, "line_id long, key long, text string")
+    return _by_block(found.join(common.select("key", "line_id"), ["key", "line_id"], "left_semi"), again, "key long, line_id long")
+
+
+def repeats_by_characters(texts: DataFrame, shared: DataFrame, first: DataFrame, edits: int) -> DataFrame:
     """Hashes of the short lines that are at most `edits` characters from an earlier one.
 
     What two such lines have besides a common segment is no further apart than
     they are. So lines with a segment that many have are only paired if they also
     share a segment of the rest.
     """
-    line, size = F.col("line"), F.col("size")
-    shared = _shared(short.select("line_id", F.explode(probe_keys(line, size, edits)).alias("key")), first)
-    many = shared.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > MANY_LINES).select("key")
-    common = shared.join(many, "key", "left_semi")
-    rests = _chosen(docs, common, remainders(line, size, edits).alias("rests")).select("line_id", F.inline("rests"))
-    rests = rests.join(common.select("key", "line_id"), ["key", "line_id"], "left_semi").withColumn("left", F.char_length("rest"))
-    again = F.transform(probe_keys(F.col("rest"), F.col("left"), edits), lambda inner: F.xxhash64("key", inner))
-    narrowed = _shared(rests.select("line_id", F.explode(again).alias("key")), first)
+    line, many = F.col("line"), _common(shared)
+    narrowed = _shared(_remainder_keys(texts, shared.join(many, "key", "left_semi"), edits), first)
     pairs = stored(_pairs(shared.join(many, "key", "left_anti")).union(_pairs(narrowed)).distinct(), "line-pairs")
-    compared = _compared(docs, pairs, line, letter_counts(line).alias("letters"))
+    compared = _compared(texts, pairs, line, letter_counts(line).alias("letters"))
     compared = compared.where(letters_apart(F.col("of_a.letters"), F.col("of_b.letters")) <= 2 * edits)
     return compared.where(within_edits(F.col("of_a.line"), F.col("of_b.line"), edits)).select(F.col("b").alias("line_id"))
 
 
-def repeats_by_words(docs: DataFrame, long: DataFrame, first: DataFrame) -> DataFrame:
+def _alike(rows: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of an earlier and an open line with a common key whose words allow a link; or only the nearest one for each b.
+
+    Rows have key, line_id, place, words, sketch and open. Each edit changes two
+    words in sum at most, or one if it changes the number of words.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in whole_groups(batches, ["key", "low", "high"]):
+            ids, nth, size, is_open, own, low, high = (table.column(c).to_numpy() for c in ("line_id", "nth", "words", "open", "own", "low", "high"))
+            order = pc.rank(table.column("doc_id"), "ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64) << 32 | nth
+            bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+            found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+            for start, end in groups:
+                group = slice(start, end)
+                for i in (np.flatnonzero(is_open[group]) + start).tolist():
+                    apart = np.abs(size[group] - size[i])
+                    most = 2 * (np.minimum(size[group], size[i]) // WORDS_PER_EDIT) - apart
+                    other = high[i] if own[i] == low[i] else low[i]
+                    near = np.flatnonzero((own[group] == other) & (order[group] < order[i]) & (most >= apart)) + start
+                    differ = np.bitwise_count(bits[near] ^ bits[i]).sum(1, dtype=np.int64)
+                    kept = differ <= most[near - start]
+                    near, differ = near[kept], differ[kept]
+                    if nearest and len(near):
+                        near, differ = near[[differ.argmin()]], differ[[differ.argmin()]]
+                    found.append((ids[near], np.full(len(near), ids[i]), differ))
+            columns = [np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "differ"])
+
+    rows = rows.select("key", "line_id", "place.doc_id", "place.nth", "words", "sketch", "open")
+    found = block_pairs(rows, ["key"], "line_id", BLOCK_LINES).mapInArrow(compare, "a long, b long, differ long")
+    if nearest:
+        return found.groupBy("b").agg(F.min(F.struct("differ", "a"))["a"].alias("a")).select("a", "b")
+    return found.select("a", "b").distinct()
+
+
+def repeats_by_words(texts: DataFrame, shared: DataFrame) -> DataFrame:
     """Hashes of the long lines that are within the allowed word edits of an earlier one.
 
     Each line is first compared with one line only, of those that are the earliest
-    with one of its keys the one with most of them. That settles nearly all lines
-    of a large group of similar ones, so that only the others meet all earlier
-    lines with a key of theirs.
+    with one of its keys the one with most of them. Then lines with common keys are
+    compared with the nearest line that has one. That settles nearly all lines of a
+    large group of similar ones, so that only the others meet all earlier lines
+    with a key of theirs.
     """
-    shared = _shared(long.select("line_id", F.explode(run_keys(F.col("line"))).alias("key")), first)
     enough = F.col("count") >= COMMON_RUNS
-    shared = shared.join(shared.groupBy("line_id").count().where(enough), "line_id", "left_semi")
+    own = texts.join(shared.select("line_id"), "line_id", "left_semi")
+    coded = stored(own.select("line_id", coded_words(F.col("line")).alias("code")), "lines")
+
+    def settled(pairs: DataFrame) -> DataFrame:
+        same = within_word_edits(F.col("of_a.code"), F.col("of_b.code"))
+        return stored(_compared(coded, pairs, F.col("code")).where(same).select(F.col("b").alias("line_id")).distinct(), "line-repeats")
+
     earliest = shared.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"))
     led = shared.join(earliest, "key").where("place > first.place")
     counts = led.groupBy(F.col("line_id").alias("b"), F.col("first.line_id").alias("a")).count().where(enough)
-    guesses = stored(counts.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), "line-pairs")
-    code = coded_words(F.col("line")).alias("code")
-    same = within_word_edits(F.col("of_a.code"), F.col("of_b.code"))
-    settled = stored(_compared(docs, guesses, code).where(same).select(F.col("b").alias("line_id")), "line-repeats")
-    later = shared.join(settled, "line_id", "left_anti").select("key", F.col("line_id").alias("b"), F.col("place").alias("later"), F.col("words").alias("other"))
+    found = settled(counts.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
+
+    many = _common(shared)
+    common = stored(shared.join(many, "key", "left_semi"), "line-keys")
+    for nearest in (True, False):
+        marked = common.join(found.withColumn("done", F.lit(True)), "line_id", "left").withColumn("open", F.col("done").isNull())
+        wanted = marked.where("open").select("key").distinct()
+        rows = marked.join(wanted, "key", "left_semi").join(coded.select("line_id", "code.sketch"), "line_id")
+        found = found.union(settled(_alike(rows, nearest)))
+
+    # Similar lines without a common key that many have share enough of the others.
+    rare = shared.join(many, "key", "left_anti")
+    later = rare.join(found, "line_id", "left_anti").select("key", F.col("line_id").alias("b"), F.col("place").alias("later"), F.col("words").alias("other"))
     near = (F.col("place") < F.col("later")) & (F.abs(F.col("words") - F.col("other")) <= word_edits(F.least("words", "other")))
-    pairs = shared.join(later, "key").where(near).groupBy(F.col("line_id").alias("a"), "b").count().where(enough)
-    pairs = stored(pairs.select("a", "b").join(guesses, ["a", "b"], "left_anti"), "line-pairs")
-    return settled.union(_compared(docs, pairs, code).where(same).select("b"))
+    pairs = rare.join(later, "key").where(near).groupBy(F.col("line_id").alias("a"), "b").count().where(enough)
+    return found.union(settled(pairs.select("a", "b")))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
@@ -282,24 +372,19 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     number. Lines of fewer than `LEAST_CHARS` characters only repeat equal ones,
     and empty lines never count. Null and empty texts have no lines. Rows with the same doc_id count as one document.
     """
-    lines = _lines(docs)
-    place = F.struct("doc_id", "nth")
-    spaces = F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit("")))
-    occurring = lines.groupBy("line_id").agg(F.min(place).alias("place"), F.count("*").alias("times"), F.max(spaces + 1).alias("words"))
-    first = stored(occurring, "distinct-lines")
-    several = first.where("times > 1").select("line_id", F.col("place").alias("first"))
-    if several.count() <= BROADCAST_KEYS:
-        several = F.broadcast(several)
-    first = first.drop("times")
-    distinct = lines.join(several, "line_id", "left").where(F.col("first").isNull() | (F.col("first") == place))
+    occurrences = stored(_lines(docs), "lines").select("line_id", F.struct("doc_id", "nth").alias("place"), "words")
+    first = stored(occurrences.groupBy("line_id").agg(F.min("place").alias("place"), F.max("words").alias("words")), "distinct-lines")
     # An edited character changes two words at most, so between long lines the word edits cover the character edits.
-    words, long = F.size(F.split("line", " ")), max(LONG_WORDS, 2 * edits * WORDS_PER_EDIT)
-    short = distinct.where((F.col("size") >= LEAST_CHARS) & (words < long + edits))
-    earlier = repeats_by_characters(docs, short, first, edits).union(repeats_by_words(docs, distinct.where(words >= long), first))
+    shared = _shared(_keys(docs, edits, max(LONG_WORDS, 2 * edits * WORDS_PER_EDIT)), first)
+    by_words = F.col("key").bitwiseAND(F.lit(1)) == 1
+    short, long = shared.where(~by_words), shared.where(by_words)
+    several = long.groupBy("line_id").count().where(F.col("count") >= COMMON_RUNS).select("line_id")
+    long = stored(long.join(several, "line_id", "left_semi"), "line-keys")
+    texts = _texts(docs, short.select("line_id").union(long.select("line_id")))
+    earlier = repeats_by_characters(texts, short, first, edits).union(repeats_by_words(texts, long))
     earlier = stored(earlier.distinct(), "line-repeats")
-    kept = first.select("line_id", "place").join(earlier, "line_id", "left_anti")
-    occurrences = lines.select("line_id", place.alias("place"))
-    repeated = occurrences.join(kept.toDF("line_id", "first"), "line_id", "left").where("first is null or first <> place")
+    kept = first.select("line_id", F.col("place").alias("first")).join(earlier, "line_id", "left_anti")
+    repeated = occurrences.join(kept, "line_id", "left").where("first is null or first <> place")
     return repeated.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.array_sort(F.collect_set("place.nth")).alias("repeated"))
 
 

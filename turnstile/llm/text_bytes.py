@@ -91,13 +91,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, after mapping them by the 256-entry table `letters`."""
+def byte_sums(data: np.ndarray, letters: np.ndarray | None = None) -> np.ndarray:
+    """What `hashes_between` needs of the bytes, after mapping them by the 256-entry table `letters`."""
     values = _byte_values() if letters is None else _byte_values()[letters]
-    size = 1 << max(16, len(data).bit_length())
-    forward, backward = _powers(size)
+    forward, _ = _powers(1 << max(16, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * forward[: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each span's bytes, after mapping them by the 256-entry table `letters`."""
+    return hashes_between(byte_sums(data, letters), starts, ends)
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same hashes from sums made once for all spans of a block."""
+    _, backward = _powers(1 << max(16, (len(sums) - 1).bit_length()))
     return mix((sums[ends] - sums[starts]) * backward[starts] + (ends - starts).astype(np.uint64))
 
 
