@@ -29,6 +29,7 @@ from turnstile.llm.blocked import block_pairs, whole_groups
 from turnstile.llm.components import stored
 from turnstile.llm.line_keys import COMMON_RUNS, LONG_WORDS, WORDS_PER_EDIT, lines, run_keys, segment_keys, word_hashes
 from turnstile.llm.text_bytes import Block, blocks, byte_sums, mix, text_column
+from turnstile.session import small_batches
 
 #: Characters from which on a line is compared with similar ones; shorter ones are similar by chance, and only repeat equal lines.
 LEAST_CHARS = 32
@@ -372,6 +373,11 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     number. Lines of fewer than `LEAST_CHARS` characters only repeat equal ones,
     and empty lines never count. Null and empty texts have no lines. Rows with the same doc_id count as one document.
     """
+    with small_batches(docs.sparkSession):
+        return _repeated(docs, edits)
+
+
+def _repeated(docs: DataFrame, edits: int) -> DataFrame:
     occurrences = stored(_lines(docs), "lines").select("line_id", F.struct("doc_id", "nth").alias("place"), "words")
     first = stored(occurrences.groupBy("line_id").agg(F.min("place").alias("place"), F.max("words").alias("words")), "distinct-lines")
     # An edited character changes two words at most, so between long lines the word edits cover the character edits.
